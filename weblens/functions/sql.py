@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import DoubleType
 
 # Upper case with Unicode's full case mapping in the root locale: 'ß' gives
 # 'SS', the ligature 'ﬁ' gives 'FI', and 'i' always gives 'I'.
@@ -47,7 +48,7 @@ END
 """
 
 
-@arrow_udf("double")
+@arrow_udf(DoubleType())
 def sal_avg(values: pa.Array) -> float:
     """Mean of non-NULL values, or the merge of ``(sum, count)`` buffers.
 

@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from weblens.functions.columns import is_blank
 from weblens.operators.ranking import top_k
 
-_VIEW = ~is_blank("url")
+
+def _is_view():
+    """A page view is a row whose url is not blank."""
+    return ~is_blank("url")
 
 
 def daily_pv(track: DataFrame) -> DataFrame:
     """Page views per day; days without a page view are absent."""
-    return track.where(_VIEW).groupBy("day").agg(F.count("*").alias("pv"))
+    return track.where(_is_view()).groupBy("day").agg(F.count("*").alias("pv"))
 
 
 def distinct_visitors(track: DataFrame) -> DataFrame:
@@ -55,7 +58,7 @@ def daily_traffic(track: DataFrame) -> DataFrame:
     """
     return (
         track.groupBy("day")
-        .agg(F.count_if(_VIEW).alias("pv"), F.count_distinct("guid").alias("uv"))
+        .agg(F.count_if(_is_view()).alias("pv"), F.count_distinct("guid").alias("uv"))
         .where(F.col("pv") > 0)
     )
 
@@ -68,12 +71,12 @@ def hourly_traffic(track: DataFrame) -> DataFrame:
     """
     hour = F.when(F.length("track_time") >= 13, F.substring("track_time", 12, 2))
     return track.groupBy("day", hour.alias("hour")).agg(
-        F.count_if(_VIEW).alias("pv"), F.count_distinct("guid").alias("uv"))
+        F.count_if(_is_view()).alias("pv"), F.count_distinct("guid").alias("uv"))
 
 
 def second_hop_rate(track: DataFrame) -> DataFrame:
     """Per day, visitors with a page view, those with at least two, and their ratio."""
-    views = track.where(_VIEW).groupBy("day", "guid").agg(F.count("*").alias("views"))
+    views = track.where(_is_view()).groupBy("day", "guid").agg(F.count("*").alias("views"))
     return views.groupBy("day").agg(
         F.count("*").alias("visitors"),
         F.count_if(F.col("views") >= 2).alias("multi_visitors"),
@@ -82,7 +85,7 @@ def second_hop_rate(track: DataFrame) -> DataFrame:
 
 def daily_top_urls(track: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most viewed urls of each day, ranked 1..n, ties by url ascending."""
-    counts = track.where(_VIEW).groupBy("day", "url").agg(F.count("*").alias("pv"))
+    counts = track.where(_is_view()).groupBy("day", "url").agg(F.count("*").alias("pv"))
     window = Window.partitionBy("day").orderBy(F.col("pv").desc(), F.col("url").asc())
     return (
         counts.withColumn("rank", F.row_number().over(window))

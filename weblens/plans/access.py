@@ -209,3 +209,120 @@ def access_sql_view(spark: SparkSession, root: str,
     with sql_view(access_log(spark, root), name, cache=cache) as session:
         answer = session.sql(sql)
         return _materialize(answer) if cache else answer
+
+
+# ----------------------------------------------------------------- check SQL
+# Each job's result stated in portable SQL over the raw tables (DuckDB
+# dialect, RE2 regular expressions); the test suite compares the jobs with
+# them.  Java's \s is spelled out because RE2's \s lacks the vertical tab.
+
+_WS = r"[ \t\n\x0B\f\r]"
+_NWS = r"[^ \t\n\x0B\f\r]"
+_ACCESS_RE2 = (
+    f'^({_NWS}+) ({_NWS}+) ({_NWS}+) \\[([\\w:/]+{_WS}[+-]\\d{{4}})\\] '
+    f'"({_NWS}+) ({_NWS}+) ({_NWS}+)" (\\d{{3}}) (\\d+)'
+)
+
+PARSED_ACCESS_LOG_SQL = f"""
+SELECT source, g.ip, g.client_ident, g.user_id, g.date_time, g.method, g.endpoint, g.protocol,
+       CAST(g.response_code AS INTEGER) AS response_code,
+       TRY_CAST(g.content_size AS BIGINT) AS content_size
+FROM (SELECT source, regexp_extract(line, '{_ACCESS_RE2}',
+        ['ip', 'client_ident', 'user_id', 'date_time', 'method', 'endpoint', 'protocol',
+         'response_code', 'content_size']) AS g
+      FROM access_lines WHERE regexp_matches(line, '{_ACCESS_RE2}'))
+WHERE TRY_CAST(g.content_size AS BIGINT) IS NOT NULL
+"""
+
+VALID_ACCESS_LINES_SQL = f"""
+SELECT source, line FROM access_lines
+WHERE regexp_matches(line, '{_ACCESS_RE2}')
+  AND TRY_CAST(regexp_extract(line, '{_ACCESS_RE2}', 9) AS BIGINT) IS NOT NULL
+"""
+
+_WITH_LOG = f"WITH access_log AS ({PARSED_ACCESS_LOG_SQL})\n"
+_ACCESS_DAY = "strftime(try_strptime(split_part(date_time, ':', 1), '%d/%b/%Y'), '%Y-%m-%d')"
+
+CONTENT_SIZE_STATS_SQL = _WITH_LOG + """
+SELECT CAST(sum(content_size) AS BIGINT) AS total_size, count(*) AS cnt,
+       CASE WHEN count(*) > 0 THEN CAST(sum(content_size) AS BIGINT) // count(*) END AS avg_size,
+       min(content_size) AS min_size, max(content_size) AS max_size
+FROM access_log
+"""
+
+RESPONSE_CODE_COUNTS_SQL = _WITH_LOG + """
+SELECT response_code, count(*) AS cnt FROM access_log GROUP BY response_code
+"""
+
+FREQUENT_IPS_SQL = _WITH_LOG + """
+SELECT ip, count(*) AS cnt FROM access_log GROUP BY ip HAVING count(*) >= 20
+"""
+
+TOP_ENDPOINTS_SQL = _WITH_LOG + """
+SELECT endpoint, count(*) AS cnt FROM access_log GROUP BY endpoint
+ORDER BY cnt DESC, endpoint LIMIT 5
+"""
+
+ENDPOINT_BYTES_TOP10_SQL = _WITH_LOG + """
+SELECT endpoint, CAST(sum(content_size) AS BIGINT) AS total_size, count(*) AS requests
+FROM access_log GROUP BY endpoint ORDER BY total_size DESC, endpoint LIMIT 10
+"""
+
+ACCESS_REJECT_SUMMARY_SQL = f"""
+WITH flagged AS (
+  SELECT source, regexp_matches(line, '{_ACCESS_RE2}')
+     AND TRY_CAST(regexp_extract(line, '{_ACCESS_RE2}', 9) AS BIGINT) IS NOT NULL AS ok
+  FROM access_lines)
+SELECT source, count(*) AS total, count(*) FILTER (WHERE ok) AS parsed,
+       count(*) FILTER (WHERE NOT ok) AS rejected
+FROM flagged GROUP BY source
+"""
+
+DAILY_ACCESS_VOLUME_SQL = _WITH_LOG + f"""
+SELECT {_ACCESS_DAY} AS day, count(*) AS requests, CAST(sum(content_size) AS BIGINT) AS bytes,
+       count(DISTINCT ip) AS clients
+FROM access_log GROUP BY day
+"""
+
+DAILY_STATUS_COUNTS_SQL = _WITH_LOG + f"""
+SELECT {_ACCESS_DAY} AS day, response_code, count(*) AS requests,
+       CAST(sum(content_size) AS BIGINT) AS bytes
+FROM access_log GROUP BY day, response_code
+"""
+
+CLIENT_TOP3_ENDPOINTS_SQL = _WITH_LOG + """
+, pairs AS (SELECT ip, endpoint, count(*) AS cnt FROM access_log GROUP BY ip, endpoint)
+SELECT ip, CAST(sum(cnt) AS BIGINT) AS requests,
+       list_slice(list(endpoint ORDER BY cnt DESC, endpoint), 1, 3) AS top_endpoints
+FROM pairs GROUP BY ip
+"""
+
+ACCESS_REPORT_SQL = _WITH_LOG + """
+, overall AS (SELECT count(*) AS cnt, CAST(sum(content_size) AS BIGINT) AS total,
+                     min(content_size) AS lo, max(content_size) AS hi FROM access_log)
+SELECT 'count' AS section, 'parsed' AS item, cnt AS value FROM overall
+UNION ALL SELECT 'content_size', 'avg', CASE WHEN cnt > 0 THEN total // cnt END FROM overall
+UNION ALL SELECT 'content_size', 'min', lo FROM overall
+UNION ALL SELECT 'content_size', 'max', hi FROM overall
+UNION ALL (SELECT 'response_code', CAST(response_code AS VARCHAR), count(*) FROM access_log
+           GROUP BY response_code ORDER BY response_code LIMIT 5)
+UNION ALL (SELECT 'ip', ip, count(*) FROM access_log GROUP BY ip HAVING count(*) >= 20
+           ORDER BY ip LIMIT 10)
+UNION ALL (SELECT 'endpoint', endpoint, count(*) AS n FROM access_log GROUP BY endpoint
+           ORDER BY n DESC, endpoint LIMIT 5)
+"""
+
+ACCESS_REPORT_SQL_SQL = _WITH_LOG + """
+, overall AS (SELECT count(*) AS cnt, CAST(sum(content_size) AS BIGINT) AS total,
+                     min(content_size) AS lo, max(content_size) AS hi FROM access_log)
+SELECT 'content_size' AS section, 'avg' AS item, CASE WHEN cnt > 0 THEN total // cnt END AS value
+FROM overall
+UNION ALL SELECT 'content_size', 'min', lo FROM overall
+UNION ALL SELECT 'content_size', 'max', hi FROM overall
+UNION ALL (SELECT 'response_code', CAST(response_code AS VARCHAR), count(*) FROM access_log
+           GROUP BY response_code ORDER BY response_code LIMIT 10)
+UNION ALL (SELECT 'ip', ip, count(*) FROM access_log GROUP BY ip HAVING count(*) > 10
+           ORDER BY ip LIMIT 10)
+UNION ALL (SELECT 'endpoint', endpoint, count(*) AS n FROM access_log GROUP BY endpoint
+           ORDER BY n DESC, endpoint LIMIT 10)
+"""

@@ -53,3 +53,26 @@ def word_counts_to_cells(spark: SparkSession, root: str, log_path: str | None =
     write_puts(new_puts, path)
     table = existing.unionByName(read_put_logs(spark, path))
     return ops.cell_latest(table).select("row_key", "family", "qualifier", "value")
+
+
+# ----------------------------------------------------------------- check SQL
+# Results in portable SQL over the raw tables (DuckDB dialect), compared with
+# the jobs by the test suite.
+
+CELL_LATEST_SQL = """
+SELECT row_key, family, qualifier, arg_max(value, version) AS value, max(version) AS version
+FROM cell_puts WHERE value IS NOT NULL GROUP BY row_key, family, qualifier
+"""
+
+WORD_COUNTS_TO_CELLS_SQL = f"""
+WITH latest AS ({CELL_LATEST_SQL}),
+tokens AS (SELECT unnest(CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                              ELSE string_split(rtrim(line, ' '), ' ') END) AS word FROM text_lines),
+fresh AS (SELECT encode('word#' || word) AS row_key, 'info' AS family, 'count' AS qualifier,
+                 encode(CAST(count(*) AS VARCHAR)) AS value FROM tokens GROUP BY word)
+SELECT * FROM fresh
+UNION ALL
+SELECT l.row_key, l.family, l.qualifier, l.value FROM latest l
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.row_key = l.row_key AND f.family = l.family
+                  AND f.qualifier = l.qualifier)
+"""

@@ -31,7 +31,7 @@ def top_referers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return ops.top_referers(page_views(spark, root), k)
 
 
-TOP_SESSIONS_REPORT_SQL = """
+_TOP_SESSIONS_STATEMENT = """
 SELECT session_id, cnt, concat(session_id, ' -> ', CAST(cnt AS STRING)) AS line
 FROM (SELECT session_id, count(*) AS cnt FROM tmp_page_view GROUP BY session_id)
 ORDER BY cnt DESC, session_id
@@ -47,4 +47,40 @@ def top_sessions_report(spark: SparkSession, root: str, k: int = 10) -> DataFram
     """
     register_sql_functions(spark)
     page_views(spark, root).createOrReplaceTempView("tmp_page_view")
-    return spark.sql(TOP_SESSIONS_REPORT_SQL.format(k=int(k)))
+    return spark.sql(_TOP_SESSIONS_STATEMENT.format(k=int(k)))
+
+
+# ----------------------------------------------------------------- check SQL
+# Results in portable SQL over the raw tables (DuckDB dialect), compared with
+# the jobs by the test suite.
+
+PARSED_PAGE_VIEWS_SQL = """
+SELECT f[1] AS track_time, f[2] AS url, f[3] AS session_id, f[4] AS referer, f[5] AS ip,
+       f[6] AS end_user_id, f[7] AS city_id
+FROM (SELECT CASE WHEN line <> '' AND rtrim(line, chr(9)) = '' THEN []::VARCHAR[]
+                  ELSE string_split(rtrim(line, chr(9)), chr(9)) END AS f FROM page_view_lines)
+WHERE len(f) >= 7
+"""
+
+_WITH_VIEWS = f"WITH views AS ({PARSED_PAGE_VIEWS_SQL})\n"
+
+PARSE_PAGE_VIEWS_SQL = _WITH_VIEWS + "SELECT * FROM views"
+
+TOP_SESSIONS_SQL = _WITH_VIEWS + """
+SELECT session_id, count(*) AS cnt FROM views GROUP BY session_id
+ORDER BY cnt DESC, session_id LIMIT 10
+"""
+
+CITY_PAGE_VIEWS_SQL = _WITH_VIEWS + """
+SELECT city_id, count(*) AS views, count(DISTINCT session_id) AS sessions FROM views GROUP BY city_id
+"""
+
+TOP_REFERERS_SQL = _WITH_VIEWS + """
+SELECT referer, count(*) AS cnt FROM views WHERE referer <> '' GROUP BY referer
+ORDER BY cnt DESC, referer LIMIT 10
+"""
+
+TOP_SESSIONS_REPORT_SQL = _WITH_VIEWS + """
+SELECT session_id, count(*) AS cnt, session_id || ' -> ' || CAST(count(*) AS VARCHAR) AS line
+FROM views GROUP BY session_id ORDER BY cnt DESC, session_id LIMIT 10
+"""

@@ -27,3 +27,29 @@ def group_top3_salted(spark: SparkSession, root: str, salts: int = 10) -> DataFr
 
 def group_values(spark: SparkSession, root: str) -> DataFrame:
     return ranking.group_values(scores(spark, root), "key", "score")
+
+
+# ----------------------------------------------------------------- check SQL
+# Results in portable SQL over the raw tables (DuckDB dialect), compared with
+# the jobs by the test suite.
+
+PARSED_SCORES_SQL = """
+SELECT p[1] AS key, CAST(p[2] AS INTEGER) AS score
+FROM (SELECT CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                  ELSE string_split(rtrim(line, ' '), ' ') END AS p FROM score_lines)
+WHERE len(p) >= 2 AND regexp_full_match(p[2], '[+-]?[0-9]+') AND TRY_CAST(p[2] AS INTEGER) IS NOT NULL
+"""
+
+_WITH_SCORES = f"WITH scores AS ({PARSED_SCORES_SQL})\n"
+
+PARSE_SCORES_SQL = _WITH_SCORES + "SELECT key, score FROM scores"
+
+GROUP_TOP3_SQL = _WITH_SCORES + """
+SELECT key, list_slice(list(score ORDER BY score DESC), 1, 3) AS top_values FROM scores GROUP BY key
+"""
+
+GROUP_TOP3_SALTED_SQL = GROUP_TOP3_SQL
+
+GROUP_VALUES_SQL = _WITH_SCORES + """
+SELECT key, list(score ORDER BY score) AS all_values FROM scores GROUP BY key
+"""

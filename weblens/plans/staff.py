@@ -34,3 +34,28 @@ def dept_salary_avg(spark: SparkSession, root: str) -> DataFrame:
 
 def salary_sql_report(spark: SparkSession, root: str) -> DataFrame:
     return ops.salary_sql_report(_emp(spark, root), _dept(spark, root))
+
+
+# ----------------------------------------------------------------- check SQL
+# Results in portable SQL over the raw tables (DuckDB dialect), compared with
+# the jobs by the test suite.  printf('%.2f') rounds the exact binary value
+# half to even, so exact ties (x * 8 an odd integer) are sent away from zero
+# separately.
+
+_ROUND2 = ("CASE WHEN {0} IS NULL THEN NULL WHEN abs({0}) * 8 % 2 = 1 "
+           "THEN sign({0}) * (abs({0}) * 100 + 0.5) / 100 "
+           "ELSE CAST(printf('%.2f', {0}) AS DOUBLE) END")
+
+ROUNDED_SALARIES_SQL = f"SELECT empno, sal, {_ROUND2.format('sal')} AS sal_rounded FROM emp"
+
+SALARY_AVG_SQL = "SELECT avg(sal) AS avg_sal FROM emp"
+
+DEPT_SALARY_AVG_SQL = """
+SELECT e.deptno, d.dname, count(*) AS staff, avg(e.sal) AS avg_sal
+FROM emp e LEFT JOIN dept d ON e.deptno = d.deptno GROUP BY e.deptno, d.dname
+"""
+
+SALARY_SQL_REPORT_SQL = f"""
+SELECT deptno, upper(dname) AS dname_upper, avg_sal, {_ROUND2.format('avg_sal')} AS avg_sal_2
+FROM ({DEPT_SALARY_AVG_SQL})
+"""

@@ -45,3 +45,13 @@ def catalog_table_summary(spark: SparkSession, root: str, name: str = CLICK_TABL
     """Row count and one row of the click log read through the catalog by name."""
     register_click_table(spark, root, name)
     return count_and_any(read_catalog_table(spark, name), "line", "ds", "hour")
+
+
+# ----------------------------------------------------------------- check SQL
+# Results in portable SQL over the raw tables (DuckDB dialect), compared with
+# the jobs by the test suite.
+
+RAW_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS cnt FROM {name}" for name in RAW_TABLES)
+
+CATALOG_TABLE_SCAN_SQL = "SELECT line, ds, hour FROM track_lines"

@@ -68,3 +68,35 @@ def word_count_jdbc_export(spark: SparkSession, root: str, url: str, table: str
     write_jdbc(counts, url, table, properties, connections,
                column_types="word VARCHAR(4000), cnt BIGINT")
     return counts
+
+
+# ----------------------------------------------------------------- check SQL
+# Results in portable SQL over the raw tables (DuckDB dialect), compared with
+# the jobs by the test suite.
+
+TOKENS_SQL = """
+SELECT file_id, unnest(CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                            ELSE string_split(rtrim(line, ' '), ' ') END) AS word
+FROM text_lines
+"""
+
+TOKENIZE_LINES_SQL = TOKENS_SQL
+
+WORD_COUNT_SQL = f"SELECT word, count(*) AS cnt FROM ({TOKENS_SQL}) GROUP BY word"
+
+TOP_WORDS_SQL = f"{WORD_COUNT_SQL} ORDER BY cnt DESC, word LIMIT 3"
+
+WORD_COUNT_EXPORT_SQL = f"""
+SELECT word, cnt, CASE WHEN r <= 3 THEN CAST(r AS INTEGER) END AS top_rank
+FROM (SELECT word, cnt, row_number() OVER (ORDER BY cnt DESC, word) AS r FROM ({WORD_COUNT_SQL}))
+"""
+
+WORD_COUNT_COMPACTED_SQL = WORD_COUNT_SQL
+
+FILE_WORD_COUNT_SQL = f"SELECT file_id, word, count(*) AS cnt FROM ({TOKENS_SQL}) GROUP BY file_id, word"
+
+FILE_WORD_PREVIEW_SQL = f"""
+SELECT file_id, word, cnt FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY word) AS r FROM ({FILE_WORD_COUNT_SQL}))
+WHERE r <= 10
+"""

@@ -138,3 +138,104 @@ def track_partition_scan(spark: SparkSession, root: str, ds_from: str = "2024030
     """Raw lines of the partitions in an inclusive ``ds`` and ``hour`` range."""
     return track_store(spark, root, ds_range=(ds_from, ds_to), hour_range=(hour_from, hour_to)) \
         .select("line", "ds", "hour")
+
+
+# ----------------------------------------------------------------- check SQL
+# Each job's result in portable SQL over the raw tables (DuckDB dialect);
+# the test suite compares the jobs with them.  Lists are 1-based there, so
+# field 17 is fields[18].
+
+_TRACK_FIELDS = (
+    "CASE WHEN line <> '' AND rtrim(line, chr(9)) = '' THEN []::VARCHAR[] "
+    "ELSE string_split(rtrim(line, chr(9)), chr(9)) END"
+)
+_NOT_BLANK = "regexp_matches({0}, '[^\\x00-\\x20]')"
+
+TRACK_FIELDS_SQL = f"""
+SELECT ds, hour, line, {_TRACK_FIELDS} AS fields, CAST(len({_TRACK_FIELDS}) AS INTEGER) AS n_fields
+FROM track_lines
+"""
+
+NON_BLANK_TRACK_LINES_SQL = f"""
+SELECT ds, hour, line FROM track_lines WHERE {_NOT_BLANK.format('line')}
+"""
+
+COMPLETE_TRACK_LINES_SQL = f"""
+SELECT ds, hour, line FROM track_lines
+WHERE {_NOT_BLANK.format('line')} AND len({_TRACK_FIELDS}) >= 21
+"""
+
+PARSED_TRACK_LOG_SQL = f"""
+SELECT ds, hour, substring(fields[18], 1, 10) AS day, fields[2] AS url, fields[6] AS guid,
+       fields[18] AS track_time
+FROM (SELECT ds, hour, line, {_TRACK_FIELDS} AS fields FROM track_lines)
+WHERE {_NOT_BLANK.format('line')} AND len(fields) >= 21 AND length(fields[18]) >= 10
+"""
+
+_WITH_TRACK = f"WITH track AS ({PARSED_TRACK_LOG_SQL})\n"
+_VIEW = _NOT_BLANK.format("url")
+
+PARSE_TRACK_LOG_SQL = _WITH_TRACK + "SELECT ds, hour, day, url, guid FROM track"
+
+DAILY_PV_SQL = _WITH_TRACK + f"SELECT day, count(*) AS pv FROM track WHERE {_VIEW} GROUP BY day"
+
+DISTINCT_VISITORS_SQL = _WITH_TRACK + "SELECT DISTINCT day, guid FROM track"
+
+DAILY_UV_SQL = _WITH_TRACK + "SELECT day, count(DISTINCT guid) AS uv FROM track GROUP BY day"
+
+DAILY_TRAFFIC_SQL = _WITH_TRACK + f"""
+SELECT day, count(*) FILTER (WHERE {_VIEW}) AS pv, count(DISTINCT guid) AS uv
+FROM track GROUP BY day HAVING count(*) FILTER (WHERE {_VIEW}) > 0
+"""
+
+PV_UV_JOIN_SQL = DAILY_TRAFFIC_SQL
+
+PV_UV_UNION_SQL = _WITH_TRACK + f"""
+SELECT day, 'pv' AS metric, count(*) AS cnt FROM track WHERE {_VIEW} GROUP BY day
+UNION ALL
+SELECT day, 'uv' AS metric, count(DISTINCT guid) AS cnt FROM track GROUP BY day
+"""
+
+TUPLE_TEXT_EXPORT_SQL = f"""
+SELECT '(' || day || ',(' || CAST(pv AS VARCHAR) || ',' || CAST(uv AS VARCHAR) || '))' AS line
+FROM ({DAILY_TRAFFIC_SQL})
+"""
+
+TRACK_REJECT_SUMMARY_SQL = f"""
+WITH f AS (SELECT ds, line, {_TRACK_FIELDS} AS fields FROM track_lines),
+s AS (SELECT ds, CASE WHEN NOT {_NOT_BLANK.format('line')} THEN 'blank'
+                      WHEN len(fields) < 21 THEN 'short'
+                      WHEN length(fields[18]) < 10 THEN 'undated' ELSE 'parsed' END AS status
+      FROM f)
+SELECT ds, count(*) AS total, count(*) FILTER (WHERE status = 'blank') AS blank,
+       count(*) FILTER (WHERE status = 'short') AS short,
+       count(*) FILTER (WHERE status = 'undated') AS undated,
+       count(*) FILTER (WHERE status = 'parsed') AS parsed
+FROM s GROUP BY ds
+"""
+
+HOURLY_TRAFFIC_SQL = _WITH_TRACK + f"""
+SELECT day, CASE WHEN length(track_time) >= 13 THEN substring(track_time, 12, 2) END AS hour,
+       count(*) FILTER (WHERE {_VIEW}) AS pv, count(DISTINCT guid) AS uv
+FROM track GROUP BY ALL
+"""
+
+SECOND_HOP_RATE_SQL = _WITH_TRACK + f"""
+, views AS (SELECT day, guid, count(*) AS views FROM track WHERE {_VIEW} GROUP BY day, guid)
+SELECT day, count(*) AS visitors, count(*) FILTER (WHERE views >= 2) AS multi_visitors,
+       (count(*) FILTER (WHERE views >= 2)) / count(*) AS rate
+FROM views GROUP BY day
+"""
+
+DAILY_TOP_URLS_SQL = _WITH_TRACK + f"""
+, counts AS (SELECT day, url, count(*) AS pv FROM track WHERE {_VIEW} GROUP BY day, url)
+SELECT day, CAST(rank AS INTEGER) AS rank, url, pv FROM (
+  SELECT day, url, pv, row_number() OVER (PARTITION BY day ORDER BY pv DESC, url) AS rank
+  FROM counts)
+WHERE rank <= 10
+"""
+
+TRACK_PARTITION_SCAN_SQL = """
+SELECT line, ds, hour FROM track_lines
+WHERE ds BETWEEN '20240301' AND '20240307' AND hour BETWEEN '08' AND '17'
+"""
