@@ -26,10 +26,13 @@ ACCESS_LOG_FIELDS = [
     "endpoint", "protocol", "response_code", "content_size",
 ]
 
-# One regex pass rewrites a matching line into its fields joined by single
-# spaces.  Groups 1-3 and 5-9 never contain a space; the date-time group
-# holds exactly one whitespace character, so it goes last and a split with a
-# limit of nine keeps it whole.
+# One regex pass both tests and splits a line.  A line that fits the grammar
+# is rewritten into its fields joined by single spaces; any other line is
+# rewritten into spaces only.  Groups 1-3 and 5-9 never contain a space and
+# are never empty, so a rewritten line starts with a space exactly when it
+# did not fit.  The date-time group holds one whitespace character, so it
+# goes last and a split with a limit of nine keeps it whole.
+_ACCESS_REWRITE_PATTERN = f"^(?:{ACCESS_LOG_PATTERN}(?s:.*)|(?s:.*))"
 _ACCESS_REWRITE = "$1 $2 $3 $5 $6 $7 $8 $9 $4"
 _ACCESS_PART_INDEX = {
     "ip": 0, "client_ident": 1, "user_id": 2, "method": 3, "endpoint": 4,
@@ -61,12 +64,13 @@ def _keep(df: DataFrame, ok: Column, on_error: str, what: str) -> DataFrame:
 # ---------------------------------------------------------------- access log
 
 def _access_parts(line: Column) -> Column:
-    rewritten = F.regexp_replace(line, ACCESS_LOG_PATTERN + "(?s:.*)", _ACCESS_REWRITE)
-    return F.split(rewritten, " ", len(ACCESS_LOG_FIELDS))
+    return F.split(F.regexp_replace(line, _ACCESS_REWRITE_PATTERN, _ACCESS_REWRITE), " ", len(ACCESS_LOG_FIELDS))
 
 
-def _access_matches(line: Column) -> Column:
-    return line.rlike(ACCESS_LOG_PATTERN)
+def _access_ok(parts: Column) -> Column:
+    """The line fitted the grammar and its size fits a signed 64-bit integer."""
+    fitted = F.get(parts, 0) != ""
+    return F.coalesce(fitted & _access_size(parts).isNotNull(), F.lit(False))
 
 
 def _access_size(parts: Column) -> Column:
@@ -76,7 +80,7 @@ def _access_size(parts: Column) -> Column:
 def access_line_is_valid(line="line") -> Column:
     """True when the line fits the log grammar and its size fits 64 bits."""
     text = F.col(line) if isinstance(line, str) else line
-    return F.coalesce(_access_matches(text) & _access_size(_access_parts(text)).isNotNull(), F.lit(False))
+    return _access_ok(_access_parts(text))
 
 
 def parse_access_log(lines: DataFrame, line_col: str = "line", on_error: str = "drop",
@@ -97,8 +101,7 @@ def parse_access_log(lines: DataFrame, line_col: str = "line", on_error: str = "
     }
     typed["response_code"] = typed["response_code"].cast("int")
     typed["content_size"] = _access_size(parts)
-    ok = F.coalesce(_access_matches(line) & typed["content_size"].isNotNull(), F.lit(False))
-    checked = _keep(lines, ok, on_error, "access log line")
+    checked = _keep(lines, _access_ok(parts), on_error, "access log line")
     return checked.select(*carried, *[typed[name].alias(name) for name in ACCESS_LOG_FIELDS])
 
 

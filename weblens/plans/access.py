@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weblens.operators import access as ops
@@ -93,9 +93,14 @@ def access_report(spark: SparkSession, root: str, codes: int = 5, min_hits: int
     minimum and maximum; the ``codes`` smallest status codes with their
     counts; up to ``clients`` clients, smallest first, among those with at
     least ``min_hits`` requests; and the ``endpoints`` most requested
-    endpoints.  The log is scanned and parsed once: a single grouping-sets
-    aggregation computes every count, and each section reads the shared
-    aggregate.
+    endpoints.
+
+    The plan is one pipeline: the log is scanned and parsed once, a single
+    grouping-sets aggregation counts requests overall, per code, per client
+    and per endpoint (partially, before its shuffle), and a window ranks the
+    rows of each section.  The window keeps only the first rows of every
+    section on each partition before it shuffles, so a section never sends
+    more than its limit per partition to one task.
     """
     log = access_log(spark, root)
     agg = spark.sql("""
@@ -105,33 +110,41 @@ def access_report(spark: SparkSession, root: str, codes: int = 5, min_hits: int
         FROM {log}
         GROUP BY GROUPING SETS ((), (response_code), (ip), (endpoint))
     """, log=log)
-    # grouping_id bits are (response_code, ip, endpoint), 1 = not grouped.
-    overall = agg.where("gid = 7")
-    by_code = agg.where("gid = 3")
-    by_ip = agg.where("gid = 5")
-    by_endpoint = agg.where("gid = 6")
-
-    def rows(df: DataFrame, section: str, item, value) -> DataFrame:
-        return df.select(F.lit(section).alias("section"), item.cast("string").alias("item"),
-                         value.cast("bigint").alias("value"))
-
-    has_rows = F.col("cnt") > 0
-    parts = [
-        rows(overall, "count", F.lit("parsed"), F.col("cnt")),
-        rows(overall, "content_size", F.lit("avg"), F.when(has_rows, F.expr("total div cnt"))),
-        rows(overall, "content_size", F.lit("min"), F.col("lo")),
-        rows(overall, "content_size", F.lit("max"), F.col("hi")),
-        rows(by_code.orderBy("response_code").limit(codes), "response_code",
-             F.col("response_code"), F.col("cnt")),
-        rows(by_ip.where(F.col("cnt") >= min_hits).orderBy("ip").limit(clients), "ip",
-             F.col("ip"), F.col("cnt")),
-        rows(by_endpoint.orderBy(F.col("cnt").desc(), F.col("endpoint")).limit(endpoints),
-             "endpoint", F.col("endpoint"), F.col("cnt")),
-    ]
-    report = parts[0]
-    for part in parts[1:]:
-        report = report.unionByName(part)
-    return report
+    # grouping_id bits are (response_code, ip, endpoint), 1 = rolled up.
+    overall, by_code, by_ip, by_endpoint = 7, 3, 5, 6
+    gid = F.col("gid")
+    limit = (F.when(gid == by_code, codes).when(gid == by_ip, clients)
+             .when(gid == by_endpoint, endpoints).otherwise(1))
+    # One ordering serves every section: endpoints by count descending, then
+    # codes (three digits, zero-padded so text order is numeric order),
+    # clients and endpoints by their text.
+    first_key = F.when(gid == by_endpoint, -F.col("cnt")).otherwise(F.lit(0))
+    second_key = F.coalesce(F.lpad(F.col("response_code").cast("string"), 3, "0"), F.col("ip"), F.col("endpoint"))
+    window = Window.partitionBy("gid").orderBy(first_key, second_key)
+    ranked = (
+        agg.where((gid != by_ip) | (F.col("cnt") >= min_hits))
+        .withColumn("rank", F.row_number().over(window))
+        .where(F.col("rank") <= max(codes, clients, endpoints, 1))
+        .where(F.col("rank") <= limit)
+    )
+
+    def item(section: str, name, value):
+        return F.struct(F.lit(section).alias("section"), F.lit(name).cast("string").alias("item")
+                        if isinstance(name, str) else name.cast("string").alias("item"),
+                        value.cast("bigint").alias("value"))
+
+    rows = (
+        F.when(gid == overall, F.array(
+            item("count", "parsed", F.col("cnt")),
+            item("content_size", "avg", F.when(F.col("cnt") > 0, F.expr("total div cnt"))),
+            item("content_size", "min", F.col("lo")),
+            item("content_size", "max", F.col("hi")),
+        ))
+        .when(gid == by_code, F.array(item("response_code", F.col("response_code"), F.col("cnt"))))
+        .when(gid == by_ip, F.array(item("ip", F.col("ip"), F.col("cnt"))))
+        .otherwise(F.array(item("endpoint", F.col("endpoint"), F.col("cnt"))))
+    )
+    return ranked.select(F.inline(rows))
 
 
 @contextmanager
