@@ -5,6 +5,7 @@ from weblens.functions.columns import (
     day_prefix,
     decode_utf8,
     encode_utf8,
+    format_rows,
     format_tuple,
     is_blank,
     split_fields,
@@ -12,6 +13,6 @@ from weblens.functions.columns import (
 from weblens.functions.sql import register_sql_functions, round_half_up, sal_avg
 
 __all__ = [
-    "array_top_n", "day_prefix", "decode_utf8", "encode_utf8", "format_tuple", "is_blank",
+    "array_top_n", "day_prefix", "decode_utf8", "encode_utf8", "format_rows", "format_tuple", "is_blank",
     "split_fields", "register_sql_functions", "round_half_up", "sal_avg",
 ]

@@ -81,3 +81,8 @@ def encode_utf8(c) -> Column:
 def decode_utf8(c) -> Column:
     """Text from UTF-8 bytes."""
     return F.decode(_col(c), "UTF-8")
+
+
+def format_rows(template: str, *cols) -> Column:
+    """Render each row with a printf-style template, such as ``"%s -> %d"`` or ``"%s : %d"``."""
+    return F.format_string(template, *[_col(c) for c in cols])
