@@ -79,3 +79,32 @@ def test_partitioned_store_prunes_folders(spark, sf001, scratch):
     assert summary.cnt == flat.count()
     missing = traffic.partition_summary(spark, sf001, "19990101", "00").first()
     assert (missing.ds, missing.hour, missing.cnt, missing.line) == ("19990101", "00", 0, None)
+
+
+def test_catalog_registration_reuses_copy_and_registers_stores_in_place(spark, scratch):
+    df = spark.createDataFrame([("x", "20240301", "08"), ("y", "20240302", "18")],
+                               "line string, ds string, hour string")
+    src = os.path.join(scratch, "flat")
+    df.write.parquet(src)
+    flat = spark.read.parquet(src)
+    assert register_partitioned_table(flat, "clicks_reuse", os.path.join(scratch, "copy1"))
+    assert not register_partitioned_table(flat, "clicks_reuse", os.path.join(scratch, "copy2"))
+    assert not os.path.exists(os.path.join(scratch, "copy2"))
+    store = os.path.join(scratch, "store")
+    write_track_store(flat, store)
+    from weblens.sources.catalog import register_external_table
+    register_external_table(spark, "clicks_store", store, "line STRING, ds STRING, hour STRING", ["ds", "hour"])
+    back = read_catalog_table(spark, "clicks_store")
+    assert sorted(tuple(r) for r in back.select("line", "ds", "hour").collect()) == [
+        ("x", "20240301", "08"), ("y", "20240302", "18")]
+    assert "PartitionFilters" in back.where("hour = '08'")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_catalog_copy_is_not_reused_for_a_different_plan(spark, scratch):
+    src = os.path.join(scratch, "flat")
+    spark.createDataFrame([("x", "20240301", "08"), ("y", "20240302", "18")],
+                          "line string, ds string, hour string").write.parquet(src)
+    flat = spark.read.parquet(src)
+    assert register_partitioned_table(flat, "clicks_plan", os.path.join(scratch, "a"))
+    assert register_partitioned_table(flat.where("hour = '08'"), "clicks_plan", os.path.join(scratch, "b"))
+    assert read_catalog_table(spark, "clicks_plan").count() == 1

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from weblens.operators.ranking import count_and_any
 from weblens.session import fresh_path
-from weblens.sources.catalog import read_catalog_table, register_partitioned_table
-from weblens.sources.tables import RAW_TABLES, read_table
-from weblens.sources.text import scan_track_store
-from weblens.sources.tables import table_path
+from weblens.sources.catalog import read_catalog_table, register_external_table, register_partitioned_table
+from weblens.sources.tables import RAW_TABLES, read_table, table_path
+from weblens.sources.text import TRACK_STORE_SCHEMA, scan_track_store
 
 CLICK_TABLE = "page_views_txt"
 
@@ -29,10 +28,20 @@ def raw_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def register_click_table(spark: SparkSession, root: str, name: str = CLICK_TABLE,
                          location: str | None = None) -> None:
-    """Register the click store in the catalog as ``name``, partitioned by text ``ds`` and ``hour``."""
-    lines = scan_track_store(spark, table_path(root, "track_lines"))
-    register_partitioned_table(lines.select("line", "ds", "hour"), name,
-                               location or fresh_path(spark, name), ("ds", "hour"))
+    """Register the click store in the catalog as ``name``, partitioned by text ``ds`` and ``hour``.
+
+    A store laid out in ``ds=…/hour=…`` folders is registered where it lies.
+    Flat files carrying ``ds`` and ``hour`` columns are first copied into that
+    layout under the shared folder; the copy is reused while its source files
+    stay the same.
+    """
+    path = table_path(root, "track_lines")
+    lines = scan_track_store(spark, path)
+    if any("/ds=" in f for f in lines.inputFiles()):
+        register_external_table(spark, name, path, TRACK_STORE_SCHEMA, ("ds", "hour"))
+    else:
+        register_partitioned_table(lines.select("line", "ds", "hour"), name,
+                                   location or fresh_path(spark, name), ("ds", "hour"))
 
 
 def catalog_table_scan(spark: SparkSession, root: str, name: str = CLICK_TABLE) -> DataFrame:
