@@ -88,7 +88,9 @@ def client_top_endpoints(log: DataFrame, n: int = 3) -> DataFrame:
         .agg(F.array_sort(F.collect_list(F.struct("rank", "endpoint"))).alias("ranked"))
         .select("ip", F.transform("ranked", lambda r: r["endpoint"]).alias("top_endpoints"))
     )
-    requests = log.groupBy("ip").agg(F.count("*").alias("requests"))
+    # Totals come from the same pair counts, so the log is scanned and parsed
+    # once and both branches read one shuffle.
+    requests = pairs.groupBy("ip").agg(F.sum("cnt").alias("requests"))
     return requests.join(best, "ip").select("ip", "requests", "top_endpoints")
 
 
@@ -108,9 +110,17 @@ def approx_content_size_quantiles(log: DataFrame, accuracy: int = 10000) -> Data
         F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-def reject_summary(flagged: DataFrame, key: str, ok: str = "ok") -> DataFrame:
-    """Per ``key``: rows, rows with ``ok`` true, and the rest."""
-    return flagged.groupBy(key).agg(
-        F.count("*").alias("total"),
-        F.count_if(F.col(ok)).alias("parsed"),
-    ).select(key, "total", "parsed", (F.col("total") - F.col("parsed")).alias("rejected"))
+def reject_summary(totals: DataFrame, rejects: DataFrame, key: str) -> DataFrame:
+    """Per ``key``: all rows, parsed rows and rejected rows.
+
+    ``totals`` holds the ``key`` column of every input row and ``rejects`` the
+    ``key`` of every rejected row, so the expensive parse that finds the
+    rejects runs once, and the totals read only the ``key`` column.
+    """
+    all_rows = totals.groupBy(key).agg(F.count("*").alias("total"))
+    rejected = rejects.groupBy(key).agg(F.count("*").alias("rejected"))
+    return all_rows.join(rejected, key, "left").select(
+        key, "total",
+        (F.col("total") - F.coalesce(F.col("rejected"), F.lit(0))).alias("parsed"),
+        F.coalesce(F.col("rejected"), F.lit(0)).alias("rejected"),
+    )

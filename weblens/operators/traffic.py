@@ -37,6 +37,36 @@ def daily_uv(track: DataFrame) -> DataFrame:
     return track.groupBy("day").agg(F.count_distinct("guid").alias("uv"))
 
 
+def daily_pv_uv(track: DataFrame) -> DataFrame:
+    """PV (possibly 0) and UV of every day with a visitor, in one aggregation."""
+    return track.groupBy("day").agg(F.count_if(_is_view()).alias("pv"), F.count_distinct("guid").alias("uv"))
+
+
+def pv_uv_join_daily(daily: DataFrame) -> DataFrame:
+    """The inner join of daily PV and UV, from :func:`daily_pv_uv` rows.
+
+    Every day of ``daily`` has visitors, and it has a PV row exactly when
+    ``pv > 0``, so the join keeps those days.  Reading both sides from one
+    aggregation scans the click log once instead of twice.
+    """
+    return daily.where(F.col("pv") > 0).select("day", "pv", "uv")
+
+
+def pv_uv_union_daily(daily: DataFrame) -> DataFrame:
+    """The labelled union of daily PV and UV, from :func:`daily_pv_uv` rows.
+
+    Each day gives its 'uv' row and, when it has page views, its 'pv' row.
+    """
+    rows = F.filter(
+        F.array(
+            F.struct(F.lit("pv").alias("metric"), F.when(F.col("pv") > 0, F.col("pv")).alias("cnt")),
+            F.struct(F.lit("uv").alias("metric"), F.col("uv").alias("cnt")),
+        ),
+        lambda r: r["cnt"].isNotNull(),
+    )
+    return daily.select("day", F.inline(rows))
+
+
 def pv_uv_join(pv: DataFrame, uv: DataFrame) -> DataFrame:
     """Inner join of daily PV and UV on the day; days without page views drop out."""
     return pv.join(uv, "day", "inner").select("day", "pv", "uv")
@@ -56,11 +86,7 @@ def daily_traffic(track: DataFrame) -> DataFrame:
     Equal to :func:`pv_uv_join` of :func:`daily_pv` and :func:`daily_uv`, with
     one scan and one shuffle instead of two aggregations and a join.
     """
-    return (
-        track.groupBy("day")
-        .agg(F.count_if(_is_view()).alias("pv"), F.count_distinct("guid").alias("uv"))
-        .where(F.col("pv") > 0)
-    )
+    return pv_uv_join_daily(daily_pv_uv(track))
 
 
 def hourly_traffic(track: DataFrame) -> DataFrame:

@@ -77,10 +77,12 @@ def access_reject_summary(spark: SparkSession, root: str, rejects_path: str | No
     ``rejects_path`` (a new folder under the shared folder by default) for
     inspection.
     """
-    flagged = access_lines(spark, root).withColumn("ok", access_line_is_valid("line"))
-    flagged.where(~F.col("ok")).select("source", "line").write.mode("errorifexists") \
-        .parquet(rejects_path or fresh_path(spark, "access-rejects"))
-    return ops.reject_summary(flagged, "source")
+    lines = access_lines(spark, root)
+    path = rejects_path or fresh_path(spark, "access-rejects")
+    lines.where(~access_line_is_valid("line")).select("source", "line") \
+        .write.mode("errorifexists").parquet(path)
+    rejects = spark.read.schema("source STRING, line STRING").parquet(path)
+    return ops.reject_summary(lines.select("source"), rejects.select("source"), "source")
 
 
 # ------------------------------------------------------------------ reports

@@ -54,13 +54,13 @@ def distinct_visitors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pv_uv_join(spark: SparkSession, root: str) -> DataFrame:
-    track = track_log(spark, root)
-    return ops.pv_uv_join(ops.daily_pv(track), ops.daily_uv(track))
+    """Daily PV joined to daily UV on the day, from one scan and one aggregation."""
+    return ops.pv_uv_join_daily(ops.daily_pv_uv(track_log(spark, root)))
 
 
 def pv_uv_union(spark: SparkSession, root: str) -> DataFrame:
-    track = track_log(spark, root)
-    return ops.pv_uv_union(ops.daily_pv(track), ops.daily_uv(track))
+    """Daily PV rows labelled 'pv' and daily UV rows labelled 'uv', from one scan and one aggregation."""
+    return ops.pv_uv_union_daily(ops.daily_pv_uv(track_log(spark, root)))
 
 
 def hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
@@ -85,13 +85,18 @@ def track_reject_summary(spark: SparkSession, root: str, rejects_path: str | Non
     Rejected records are written with their partition and reason to
     ``rejects_path`` (a new folder under the shared folder by default).
     """
-    flagged = track_store(spark, root).withColumn("status", parsing.track_status("line"))
-    flagged.where(F.col("status") != "parsed").select("ds", "hour", "status", "line") \
-        .write.mode("errorifexists").parquet(rejects_path or fresh_path(spark, "track-rejects"))
-    return flagged.groupBy("ds").agg(
-        F.count("*").alias("total"),
-        *[F.count_if(F.col("status") == s).alias(s) for s in ("blank", "short", "undated", "parsed")],
-    )
+    store = track_store(spark, root)
+    path = rejects_path or fresh_path(spark, "track-rejects")
+    store.withColumn("status", parsing.track_status("line")).where(F.col("status") != "parsed") \
+        .select("ds", "hour", "status", "line").write.mode("errorifexists").parquet(path)
+    rejects = spark.read.schema("ds STRING, hour STRING, status STRING, line STRING").parquet(path)
+    # The split and checks ran once, for the rejects; the totals read only ds.
+    totals = store.groupBy("ds").agg(F.count("*").alias("total"))
+    reasons = ("blank", "short", "undated")
+    rejected = rejects.groupBy("ds").agg(*[F.count_if(F.col("status") == r).alias(r) for r in reasons])
+    joined = totals.join(rejected, "ds", "left").fillna(0, subset=list(reasons))
+    return joined.select("ds", "total", *reasons,
+                         (F.col("total") - sum(F.col(r) for r in reasons)).alias("parsed"))
 
 
 TRAFFIC_LINE = ("day", ("pv", "uv"))
