@@ -111,3 +111,15 @@ def test_response_code_stream_totals(spark, scratch):
     _run(jobs.start_response_code_counts, spark, landing, out, ck, "line STRING, source STRING")
     got = sorted(tuple(r) for r in jobs.read_response_code_counts(spark, out).collect())
     assert got == [(200, 3), (404, 1), (500, 1)]
+
+
+def test_state_partitions_apply_to_the_stream_only(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, d) for d in ("landing", "out", "ck"))
+    _land_file(spark, landing, 0, ["a b a"])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = jobs.start_running_word_count(file_stream(spark, landing, "line STRING, file_id BIGINT"), out, ck,
+                                          trigger=NOW, state_partitions=3)
+    query.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert len([d for d in os.listdir(os.path.join(ck, "state", "0")) if d.isdigit()]) == 3
+    assert sorted(tuple(r) for r in jobs.read_running_word_count(spark, out).collect()) == [("a", 2), ("b", 1)]

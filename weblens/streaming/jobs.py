@@ -19,15 +19,30 @@ from weblens.operators import text as text_ops
 from weblens.streaming.publish import batch_writer, read_batches, read_latest
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def _start(df: DataFrame, sink, checkpoint: str, trigger: dict | None, mode: str = "append",
-           name: str | None = None) -> StreamingQuery:
+           state_partitions: int | None = None) -> StreamingQuery:
+    """Start ``df`` into ``sink`` with a checkpoint.
+
+    ``state_partitions`` sets how many partitions the streaming state is split
+    into.  It is fixed when the checkpoint is created, so size it for the
+    largest state the query will hold; without it the session's shuffle
+    partition count is used.  A stream runs on a copy of the session taken
+    when it starts, so the setting is applied only around ``start``.
+    """
     writer = df.writeStream.outputMode(mode).foreachBatch(sink) \
         .option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER))
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    conf = df.sparkSession.conf
+    previous = conf.get(SHUFFLE_PARTITIONS)
+    conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set(SHUFFLE_PARTITIONS, previous)
 
 
 # --------------------------------------------------------------- word counts
@@ -59,10 +74,12 @@ def start_word_preview(lines: DataFrame, out_path: str, checkpoint: str, n: int
 
 
 def start_running_word_count(lines: DataFrame, out_path: str, checkpoint: str,
-                             trigger: dict | None = None) -> StreamingQuery:
+                             trigger: dict | None = None,
+                             state_partitions: int | None = None) -> StreamingQuery:
     """Running token totals kept in the state store; each batch publishes the words it changed."""
     counts = text_ops.word_count(parsing.tokenize(lines))
-    return _start(counts, batch_writer(out_path), checkpoint, trigger, mode="update")
+    return _start(counts, batch_writer(out_path), checkpoint, trigger, mode="update",
+                  state_partitions=state_partitions)
 
 
 def read_running_word_count(spark: SparkSession, out_path: str) -> DataFrame:
@@ -87,10 +104,11 @@ def daily_traffic_stream(track_lines: DataFrame) -> DataFrame:
 
 
 def start_daily_traffic(track_lines: DataFrame, out_path: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Keep daily PV/UV up to date; each batch publishes the days it changed."""
     return _start(daily_traffic_stream(track_lines), batch_writer(out_path), checkpoint, trigger,
-                  mode="update")
+                  mode="update", state_partitions=state_partitions)
 
 
 def read_daily_traffic(spark: SparkSession, out_path: str) -> DataFrame:
@@ -102,10 +120,12 @@ def read_daily_traffic(spark: SparkSession, out_path: str) -> DataFrame:
 # ------------------------------------------------------- status-code totals
 
 def start_response_code_counts(access_lines: DataFrame, out_path: str, checkpoint: str,
-                               trigger: dict | None = None) -> StreamingQuery:
+                               trigger: dict | None = None,
+                               state_partitions: int | None = None) -> StreamingQuery:
     """Running request counts per status code over arriving log files."""
     counts = parsing.parse_access_log(access_lines).groupBy("response_code").agg(F.count("*").alias("cnt"))
-    return _start(counts, batch_writer(out_path), checkpoint, trigger, mode="update")
+    return _start(counts, batch_writer(out_path), checkpoint, trigger, mode="update",
+                  state_partitions=state_partitions)
 
 
 def read_response_code_counts(spark: SparkSession, out_path: str) -> DataFrame:
