@@ -19,6 +19,8 @@ CASES = [
     (access.client_top3_endpoints, access.CLIENT_TOP3_ENDPOINTS_SQL),
     (access.endpoint_bytes_top10, access.ENDPOINT_BYTES_TOP10_SQL),
     (access.daily_status_counts, access.DAILY_STATUS_COUNTS_SQL),
+    (access.endpoint_error_rate, access.ENDPOINT_ERROR_RATE_SQL),
+    (access.hourly_status_mix, access.HOURLY_STATUS_MIX_SQL),
     (access.access_report, access.ACCESS_REPORT_SQL),
     (access.access_report_sql, access.ACCESS_REPORT_SQL_SQL),
     (traffic.non_blank_track_lines, traffic.NON_BLANK_TRACK_LINES_SQL),
@@ -43,6 +45,7 @@ CASES = [
     (pageviews.city_page_views, pageviews.CITY_PAGE_VIEWS_SQL),
     (pageviews.top_referers, pageviews.TOP_REFERERS_SQL),
     (pageviews.top_sessions_report, pageviews.TOP_SESSIONS_REPORT_SQL),
+    (pageviews.session_durations, pageviews.SESSION_DURATIONS_SQL),
     (scores.parse_scores, scores.PARSE_SCORES_SQL),
     (scores.group_top3, scores.GROUP_TOP3_SQL),
     (scores.group_top3_salted, scores.GROUP_TOP3_SALTED_SQL),

@@ -8,7 +8,7 @@ requests does not overload one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblens.operators.parsing import access_day
@@ -94,6 +94,33 @@ def client_top_endpoints(log: DataFrame, n: int = 3) -> DataFrame:
     return requests.join(best, "ip").select("ip", "requests", "top_endpoints")
 
 
+def endpoint_error_rate(log: DataFrame, min_requests: int = 1) -> DataFrame:
+    """Per endpoint: requests, server errors (5xx) and their share, for endpoints with enough requests."""
+    errors = F.count_if(F.col("response_code").between(500, 599))
+    return (
+        log.groupBy("endpoint").agg(F.count("*").alias("requests"), errors.alias("errors"))
+        .where(F.col("requests") >= min_requests)
+        .withColumn("error_rate", F.col("errors") / F.col("requests"))
+    )
+
+
+def access_hour(date_time="date_time") -> Column:
+    """Hour of day ``HH`` of a log date-time ``dd/Mon/yyyy:HH:mm:ss ±hhmm``, NULL when absent.
+
+    The hour is the two digits after the first ':', as written (server local time).
+    """
+    text = F.col(date_time) if isinstance(date_time, str) else date_time
+    hour = F.regexp_extract(text, r"^[^:]*:([0-9]{2}):", 1)
+    return F.when(hour != "", hour)
+
+
+def hourly_status_mix(log: DataFrame) -> DataFrame:
+    """Requests per hour of day and status class ('1xx' … '5xx')."""
+    status_class = F.concat(F.floor(F.col("response_code") / 100).cast("string"), F.lit("xx"))
+    return log.groupBy(access_hour("date_time").alias("hour"), status_class.alias("status_class")) \
+        .agg(F.count("*").alias("requests"))
+
+
 def approx_distinct_clients(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct clients."""
     return log.agg(F.approx_count_distinct("ip", rsd).alias("clients_approx"))

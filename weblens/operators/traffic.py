@@ -143,3 +143,27 @@ def top_referers(views: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` referers that sent the most page views; empty referers are skipped."""
     counts = views.where(F.col("referer") != "").groupBy("referer").agg(F.count("*").alias("cnt"))
     return top_k(counts, "referer", "cnt", k)
+
+
+def session_durations(views: DataFrame) -> DataFrame:
+    """Per session: page views, first and last readable track time, and seconds between them.
+
+    Track times are ``yyyy-MM-dd HH:mm:ss`` text; unreadable or empty times are
+    left out of first/last, and a session without a readable time has NULL
+    times and duration.  The empty session id is a session.
+    """
+    # Wall-clock times without a zone, so no session time zone or daylight
+    # saving change can move them.
+    well_formed = F.col("track_time").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    ts = F.when(well_formed, F.col("track_time").try_cast("timestamp_ntz"))
+    return (
+        views.select("session_id", ts.alias("ts"))
+        .groupBy("session_id")
+        .agg(F.count("*").alias("views"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+        .select(
+            "session_id", "views",
+            F.date_format("first_ts", "yyyy-MM-dd HH:mm:ss").alias("first_time"),
+            F.date_format("last_ts", "yyyy-MM-dd HH:mm:ss").alias("last_time"),
+            F.timestamp_diff("SECOND", "first_ts", "last_ts").alias("duration_sec"),
+        )
+    )

@@ -62,6 +62,14 @@ def client_top3_endpoints(spark: SparkSession, root: str) -> DataFrame:
     return ops.client_top_endpoints(access_log(spark, root), 3)
 
 
+def endpoint_error_rate(spark: SparkSession, root: str, min_requests: int = 1) -> DataFrame:
+    return ops.endpoint_error_rate(access_log(spark, root), min_requests)
+
+
+def hourly_status_mix(spark: SparkSession, root: str) -> DataFrame:
+    return ops.hourly_status_mix(access_log(spark, root))
+
+
 def approx_distinct_clients(spark: SparkSession, root: str) -> DataFrame:
     return ops.approx_distinct_clients(access_log(spark, root))
 
@@ -341,3 +349,15 @@ UNION ALL (SELECT 'ip', ip, count(*) FROM access_log GROUP BY ip HAVING count(*)
 UNION ALL (SELECT 'endpoint', endpoint, count(*) AS n FROM access_log GROUP BY endpoint
            ORDER BY n DESC, endpoint LIMIT 10)
 """
+
+ENDPOINT_ERROR_RATE_SQL = _WITH_LOG + """
+SELECT endpoint, count(*) AS requests, count(*) FILTER (WHERE response_code BETWEEN 500 AND 599) AS errors,
+       (count(*) FILTER (WHERE response_code BETWEEN 500 AND 599)) / count(*) AS error_rate
+FROM access_log GROUP BY endpoint
+"""
+
+HOURLY_STATUS_MIX_SQL = _WITH_LOG + """
+SELECT nullif(regexp_extract(date_time, '^[^:]*:([0-9]{2}):', 1), '') AS hour,
+       CAST(response_code // 100 AS VARCHAR) || 'xx' AS status_class, count(*) AS requests
+FROM access_log GROUP BY ALL
+"""

@@ -31,6 +31,10 @@ def top_referers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return ops.top_referers(page_views(spark, root), k)
 
 
+def session_durations(spark: SparkSession, root: str) -> DataFrame:
+    return ops.session_durations(page_views(spark, root))
+
+
 _TOP_SESSIONS_STATEMENT = """
 SELECT session_id, cnt, concat(session_id, ' -> ', CAST(cnt AS STRING)) AS line
 FROM (SELECT session_id, count(*) AS cnt FROM tmp_page_view GROUP BY session_id)
@@ -80,6 +84,15 @@ SELECT referer, count(*) AS cnt FROM views WHERE referer <> '' GROUP BY referer
 ORDER BY cnt DESC, referer LIMIT 10
 """
 
+SESSION_DURATIONS_SQL = _WITH_VIEWS + """
+SELECT session_id, count(*) AS views,
+       strftime(min(try_strptime(track_time, '%Y-%m-%d %H:%M:%S')), '%Y-%m-%d %H:%M:%S') AS first_time,
+       strftime(max(try_strptime(track_time, '%Y-%m-%d %H:%M:%S')), '%Y-%m-%d %H:%M:%S') AS last_time,
+       CAST(epoch(max(try_strptime(track_time, '%Y-%m-%d %H:%M:%S')))
+          - epoch(min(try_strptime(track_time, '%Y-%m-%d %H:%M:%S'))) AS BIGINT) AS duration_sec
+FROM views GROUP BY session_id
+"""
+
 TOP_SESSIONS_REPORT_SQL = _WITH_VIEWS + """
 SELECT session_id, count(*) AS cnt, session_id || ' -> ' || CAST(count(*) AS VARCHAR) AS line
 FROM views GROUP BY session_id ORDER BY cnt DESC, session_id LIMIT 10
