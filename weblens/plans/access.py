@@ -14,6 +14,7 @@ from weblens.sources.tables import read_table
 
 
 def access_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Raw access log lines with their ``source`` file."""
     return read_table(spark, root, "access_lines")
 
 
@@ -23,58 +24,72 @@ def access_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_access_log(spark: SparkSession, root: str) -> DataFrame:
+    """Typed request rows of every line that fits the log grammar; other lines are dropped."""
     return access_log(spark, root)
 
 
 def valid_access_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The raw lines (with ``source``) that parse; every other line is dropped."""
     return access_lines(spark, root).where(access_line_is_valid("line"))
 
 
 def content_size_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Total, count, truncated average, minimum and maximum content size over parsed requests."""
     return ops.content_size_stats(access_log(spark, root))
 
 
 def response_code_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per response status code."""
     return ops.response_code_counts(access_log(spark, root))
 
 
 def frequent_ips(spark: SparkSession, root: str, min_hits: int = 20) -> DataFrame:
+    """Clients with at least ``min_hits`` requests, with their request counts."""
     return ops.frequent_ips(access_log(spark, root), min_hits)
 
 
 def top_endpoints(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` most requested endpoints, ties broken by endpoint ascending."""
     return ops.top_endpoints(access_log(spark, root), k)
 
 
 def endpoint_bytes_top10(spark: SparkSession, root: str) -> DataFrame:
+    """The ten endpoints that served the most bytes, with their request counts."""
     return ops.endpoint_bytes_top(access_log(spark, root), 10)
 
 
 def daily_access_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Requests, bytes and distinct clients per calendar day of the log's date-time."""
     return ops.daily_access_volume(access_log(spark, root))
 
 
 def daily_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Requests and bytes per calendar day and status code."""
     return ops.daily_status_counts(access_log(spark, root))
 
 
 def client_top3_endpoints(spark: SparkSession, root: str) -> DataFrame:
+    """Every client's request count and its three most requested endpoints."""
     return ops.client_top_endpoints(access_log(spark, root), 3)
 
 
 def endpoint_error_rate(spark: SparkSession, root: str, min_requests: int = 1) -> DataFrame:
+    """Requests, server errors and error share per endpoint, to spot failing pages."""
     return ops.endpoint_error_rate(access_log(spark, root), min_requests)
 
 
 def hourly_status_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per hour of day and status class, to see when errors and redirects happen."""
     return ops.hourly_status_mix(access_log(spark, root))
 
 
 def approx_distinct_clients(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate number of distinct clients (HyperLogLog++, about 1% error)."""
     return ops.approx_distinct_clients(access_log(spark, root))
 
 
 def approx_content_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of content size."""
     return ops.approx_content_size_quantiles(access_log(spark, root))
 
 

@@ -15,18 +15,22 @@ WORD_KEY_PREFIX = "word#"
 
 
 def puts(spark: SparkSession, root: str) -> DataFrame:
+    """The put log of the wide-column word table."""
     return read_table(spark, root, "cell_puts")
 
 
 def cell_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The current value and version of every cell of the word table."""
     return ops.cell_latest(puts(spark, root))
 
 
 def cell_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The word table as one record per row key, with a map of its current cells."""
     return ops.cell_rows(ops.cell_latest(puts(spark, root)))
 
 
 def cell_table_summary(spark: SparkSession, root: str) -> DataFrame:
+    """How many row keys of the word table hold a cell, and one of them."""
     return ops.cell_table_summary(ops.cell_latest(puts(spark, root)))
 
 

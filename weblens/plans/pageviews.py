@@ -16,22 +16,27 @@ def page_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_page_views(spark: SparkSession, root: str) -> DataFrame:
+    """Page-view rows with the seven-column all-string schema; short lines are dropped."""
     return page_views(spark, root)
 
 
 def top_sessions(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` sessions with the most page views, ties broken by session id."""
     return ops.top_sessions(page_views(spark, root), k)
 
 
 def city_page_views(spark: SparkSession, root: str) -> DataFrame:
+    """Page views and distinct sessions per city."""
     return ops.city_page_views(page_views(spark, root))
 
 
 def top_referers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` referers that sent the most page views; empty referers are skipped."""
     return ops.top_referers(page_views(spark, root), k)
 
 
 def session_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Per session: views, first and last readable track time and the seconds between them."""
     return ops.session_durations(page_views(spark, root))
 
 

@@ -14,18 +14,22 @@ def scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Key and 32-bit score of every ``key value`` line that carries a valid score."""
     return scores(spark, root)
 
 
 def group_top3(spark: SparkSession, root: str) -> DataFrame:
+    """Every key's three largest scores, largest first, duplicates kept."""
     return ranking.top_n_per_group(scores(spark, root), "key", "score", 3)
 
 
 def group_top3_salted(spark: SparkSession, root: str, salts: int = 10) -> DataFrame:
+    """As :func:`group_top3`, ranked in salted sub-groups first so a hot key is spread out."""
     return ranking.top_n_per_group_salted(scores(spark, root), "key", "score", 3, salts)
 
 
 def group_values(spark: SparkSession, root: str) -> DataFrame:
+    """Every key's scores in one ascending list, duplicates kept."""
     return ranking.group_values(scores(spark, root), "key", "score")
 
 

@@ -9,30 +9,37 @@ from weblens.sources.tables import read_table
 
 
 def _emp(spark: SparkSession, root: str) -> DataFrame:
+    """The staff extract."""
     return read_table(spark, root, "emp")
 
 
 def _dept(spark: SparkSession, root: str) -> DataFrame:
+    """The department list."""
     return read_table(spark, root, "dept")
 
 
 def upper_names(spark: SparkSession, root: str) -> DataFrame:
+    """Every employee with the name upper-cased by the SQL function ``toUpper``."""
     return ops.upper_names(_emp(spark, root))
 
 
 def rounded_salaries(spark: SparkSession, root: str, scale: int = 2) -> DataFrame:
+    """Every employee's salary rounded by the SQL function ``double_scala``."""
     return ops.rounded_salaries(_emp(spark, root), scale)
 
 
 def salary_avg(spark: SparkSession, root: str) -> DataFrame:
+    """Mean salary of all staff through the SQL aggregate ``sal_avg``."""
     return ops.salary_avg(_emp(spark, root))
 
 
 def dept_salary_avg(spark: SparkSession, root: str) -> DataFrame:
+    """Staff count and mean salary per department, with the department name."""
     return ops.dept_salary_avg(_emp(spark, root), _dept(spark, root))
 
 
 def salary_sql_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per department, the upper-cased name, mean salary and the mean rounded to cents, in SQL."""
     return ops.salary_sql_report(_emp(spark, root), _dept(spark, root))
 
 

@@ -19,18 +19,22 @@ def tokens(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tokenize_lines(spark: SparkSession, root: str) -> DataFrame:
+    """One row per space-separated token of every text line, with its file id."""
     return tokens(spark, root)
 
 
 def word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of every token."""
     return ops.word_count(tokens(spark, root))
 
 
 def top_words(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The ``k`` most frequent tokens, ties broken by token ascending."""
     return ops.top_words(word_count(spark, root), k)
 
 
 def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate number of distinct tokens (HyperLogLog++, about 1% error)."""
     return ops.approx_distinct_words(tokens(spark, root))
 
 

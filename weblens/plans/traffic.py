@@ -26,30 +26,37 @@ def track_log(spark: SparkSession, root: str, keep_time: bool = False) -> DataFr
 
 
 def non_blank_track_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Click lines that are not blank, with their partitions."""
     return parsing.non_blank_lines(track_store(spark, root)).select("ds", "hour", "line")
 
 
 def complete_track_lines(spark: SparkSession, root: str, n: int = parsing.TRACK_MIN_FIELDS) -> DataFrame:
+    """Non-blank click lines with at least ``n`` fields once trailing empty fields go."""
     return parsing.complete_track_lines(track_store(spark, root), n).select("ds", "hour", "line")
 
 
 def track_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Every click line with its tab-separated fields (trailing empty fields dropped) and their number."""
     return parsing.track_fields(track_store(spark, root)).select("ds", "hour", "line", "fields", "n_fields")
 
 
 def parse_track_log(spark: SparkSession, root: str) -> DataFrame:
+    """Day, url and visitor of every usable click record, with its partitions."""
     return track_log(spark, root)
 
 
 def daily_pv(spark: SparkSession, root: str) -> DataFrame:
+    """Page views per day (records with a non-blank url)."""
     return ops.daily_pv(track_log(spark, root))
 
 
 def daily_uv(spark: SparkSession, root: str) -> DataFrame:
+    """Exact unique visitors per day, the empty guid counting as one visitor."""
     return ops.daily_uv(track_log(spark, root))
 
 
 def distinct_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct day and visitor pairs of the click log."""
     return ops.distinct_visitors(track_log(spark, root))
 
 
@@ -64,18 +71,22 @@ def pv_uv_union(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Page views and unique visitors per day and hour of the track time."""
     return ops.hourly_traffic(track_log(spark, root, keep_time=True))
 
 
 def second_hop_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, visitors with a page view, those with two or more, and their ratio."""
     return ops.second_hop_rate(track_log(spark, root))
 
 
 def daily_top_urls(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most viewed urls of each day, ranked."""
     return ops.daily_top_urls(track_log(spark, root), 10)
 
 
 def approx_daily_uv(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate unique visitors per day, for days too large to count exactly."""
     return ops.approx_daily_uv(track_log(spark, root))
 
 

@@ -25,6 +25,7 @@ RAW_TABLES = list(RAW_SCHEMAS)
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -60,6 +60,7 @@ def start_batch_word_count(lines: DataFrame, out_path: str, checkpoint: str,
 
 
 def read_batch_word_count(spark: SparkSession, out_path: str) -> DataFrame:
+    """Every published per-file count: ``file_id, word, cnt``."""
     return read_batches(spark, out_path, "file_id BIGINT, word STRING, cnt BIGINT") \
         .select("file_id", "word", "cnt")
 
@@ -83,6 +84,7 @@ def start_running_word_count(lines: DataFrame, out_path: str, checkpoint: str,
 
 
 def read_running_word_count(spark: SparkSession, out_path: str) -> DataFrame:
+    """The current total of every word: its newest published count."""
     return read_latest(spark, out_path, ["word"], ["cnt"], "word STRING, cnt BIGINT")
 
 
@@ -129,4 +131,5 @@ def start_response_code_counts(access_lines: DataFrame, out_path: str, checkpoin
 
 
 def read_response_code_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """The current request total of every status code."""
     return read_latest(spark, out_path, ["response_code"], ["cnt"], "response_code INT, cnt BIGINT")
