@@ -142,3 +142,19 @@ def test_tokenize_rules(spark):
     for r in parsing.tokenize(df).collect():
         got.setdefault(r["file_id"], []).append(r["word"])
     assert got == {1: ["a", "A", "a,"], 2: ["a", "", "b"], 3: ["", "a"], 4: ["a"], 5: [""], 7: ["a\tb"]}
+
+
+def test_size_bound_pattern_matches_integer_comparison():
+    import random
+    pattern = re.compile(parsing._digits_at_most(str(2 ** 63 - 1)) + r"\Z")
+    limit = 2 ** 63 - 1
+    rng = random.Random(11)
+    samples = [str(limit + d) for d in range(-3, 4)] + ["0", "00", "000123", "0" * 30 + "7", "1" * 19, "9" * 19]
+    samples += [str(rng.randint(0, 10 ** rng.randint(1, 21))) for _ in range(3000)]
+    samples += ["0" * rng.randint(1, 4) + s for s in samples[:200]]
+    for text in samples:
+        assert bool(pattern.match(text)) == (int(text) <= limit), text
+    for small in ("100", "7", "1000"):
+        bounded = re.compile(parsing._digits_at_most(small) + r"\Z")
+        for v in range(0, 1200):
+            assert bool(bounded.match(str(v))) == (v <= int(small)), (small, v)

@@ -26,13 +26,33 @@ ACCESS_LOG_FIELDS = [
     "endpoint", "protocol", "response_code", "content_size",
 ]
 
-# One regex pass both tests and splits a line.  A line that fits the grammar
-# is rewritten into its fields joined by single spaces; any other line is
-# rewritten into spaces only.  Groups 1-3 and 5-9 never contain a space and
-# are never empty, so a rewritten line starts with a space exactly when it
-# did not fit.  The date-time group holds one whitespace character, so it
-# goes last and a split with a limit of nine keeps it whole.
-_ACCESS_REWRITE_PATTERN = f"^(?:{ACCESS_LOG_PATTERN}(?s:.*)|(?s:.*))"
+
+def _digits_at_most(limit: str) -> str:
+    """A pattern for digit strings (leading zeros allowed) whose value is at most ``limit``.
+
+    Built from the limit's digits: any shorter number, or the limit's first i
+    digits followed by a smaller digit and any digits, or the limit itself.
+    The match must not be followed by another digit.
+    """
+    n = len(limit)
+    choices = [f"[0-9]{{1,{n - 1}}}"] if n > 1 else []
+    for i, digit in enumerate(limit):
+        if digit != "0":
+            choices.append(f"{limit[:i]}[0-{int(digit) - 1}][0-9]{{{n - i - 1}}}")
+    choices.append(limit)
+    return f"0*(?:{'|'.join(choices)})(?![0-9])"
+
+
+# The grammar with its size group restricted to values that fit a signed
+# 64-bit integer, so one match decides whether a line parses.
+ACCESS_LOG_STRICT_PATTERN = (
+    ACCESS_LOG_PATTERN[: -len(r"(\d+)")] + f"({_digits_at_most(str(2 ** 63 - 1))})"
+)
+
+# Lines that parse are rewritten into their fields joined by single spaces.
+# Groups 1-3 and 5-9 never contain a space; the date-time group holds one
+# whitespace character, so it goes last and a split with a limit of nine
+# keeps it whole.
 _ACCESS_REWRITE = "$1 $2 $3 $5 $6 $7 $8 $9 $4"
 _ACCESS_PART_INDEX = {
     "ip": 0, "client_ident": 1, "user_id": 2, "method": 3, "endpoint": 4,
@@ -64,23 +84,15 @@ def _keep(df: DataFrame, ok: Column, on_error: str, what: str) -> DataFrame:
 # ---------------------------------------------------------------- access log
 
 def _access_parts(line: Column) -> Column:
-    return F.split(F.regexp_replace(line, _ACCESS_REWRITE_PATTERN, _ACCESS_REWRITE), " ", len(ACCESS_LOG_FIELDS))
-
-
-def _access_ok(parts: Column) -> Column:
-    """The line fitted the grammar and its size fits a signed 64-bit integer."""
-    fitted = F.get(parts, 0) != ""
-    return F.coalesce(fitted & _access_size(parts).isNotNull(), F.lit(False))
-
-
-def _access_size(parts: Column) -> Column:
-    return F.get(parts, _ACCESS_PART_INDEX["content_size"]).try_cast("bigint")
+    """The nine fields of a line that parses (undefined for other lines)."""
+    rewritten = F.regexp_replace(line, ACCESS_LOG_STRICT_PATTERN + "(?s:.*)", _ACCESS_REWRITE)
+    return F.split(rewritten, " ", len(ACCESS_LOG_FIELDS))
 
 
 def access_line_is_valid(line="line") -> Column:
-    """True when the line fits the log grammar and its size fits 64 bits."""
+    """True when the line fits the log grammar and its size fits 64 bits (one regex match)."""
     text = F.col(line) if isinstance(line, str) else line
-    return _access_ok(_access_parts(text))
+    return F.coalesce(text.rlike(ACCESS_LOG_STRICT_PATTERN), F.lit(False))
 
 
 def parse_access_log(lines: DataFrame, line_col: str = "line", on_error: str = "drop",
@@ -100,8 +112,10 @@ def parse_access_log(lines: DataFrame, line_col: str = "line", on_error: str = "
         name: F.get(parts, idx) for name, idx in _ACCESS_PART_INDEX.items()
     }
     typed["response_code"] = typed["response_code"].cast("int")
-    typed["content_size"] = _access_size(parts)
-    checked = _keep(lines, _access_ok(parts), on_error, "access log line")
+    typed["content_size"] = typed["content_size"].cast("bigint")
+    # The filter runs before the projection in the same stage, so only lines
+    # that parse are rewritten.
+    checked = _keep(lines, access_line_is_valid(line), on_error, "access log line")
     return checked.select(*carried, *[typed[name].alias(name) for name in ACCESS_LOG_FIELDS])
 
 
