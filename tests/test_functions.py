@@ -89,3 +89,20 @@ def test_is_blank_and_top_n_and_tuple_text(spark):
     rows = df.select(is_blank("s"), array_top_n("xs", 3), format_tuple("day", ("pv", "uv"))).collect()
     assert [tuple(r) for r in rows] == [(True, [3, 3, 2], "(d,(1,2))"), (False, [5], "(null,(0,0))")]
     assert df.select(F.lit(None).cast("string").alias("s")).select(is_blank("s")).first()[0] is None
+
+
+def test_has_fields_and_field_at_agree_with_split_fields(spark):
+    from weblens.functions.columns import field_at, has_fields, split_fields
+    texts = ["", "\t", "\t\t ", "a", "a\t", "a\t\tb\t\t", " \t", "\ta", "a\tb\tc", "x\t\t\t\t", "é\t😀\t", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    cols = [split_fields("t", "\t").alias("parts")]
+    cols += [has_fields("t", n).alias(f"h{n}") for n in range(0, 5)]
+    cols += [field_at("t", i).alias(f"f{i}") for i in range(0, 3)]
+    for row in df.select("t", *cols).collect():
+        if row.t is None:
+            continue
+        for n in range(0, 5):
+            assert row[f"h{n}"] == (len(row.parts) >= n), (row.t, n)
+        for i in range(0, 3):
+            if len(row.t.split("\t")) > i:
+                assert row[f"f{i}"] == row.t.split("\t")[i], (row.t, i)

@@ -45,6 +45,26 @@ def split_fields(c, sep: str = "\t") -> Column:
     )
 
 
+def has_fields(c, n: int, sep: str = "\t") -> Column:
+    """True when the text has at least ``n`` fields once trailing empty fields are dropped.
+
+    Same count as ``size(split_fields(c, sep))`` without building the array:
+    with trailing separators removed, ``n`` fields need ``n - 1`` separators.
+    """
+    text = _col(c)
+    stripped = F.rtrim(text, F.lit(sep))
+    if n <= 0:
+        return text.isNotNull()
+    if n == 1:
+        return (stripped != "") | (text == "")
+    return F.octet_length(F.substring_index(stripped, sep, n - 1)) < F.octet_length(stripped)
+
+
+def field_at(c, i: int, sep: str = "\t") -> Column:
+    """Field ``i`` (0-based) of a ``sep``-separated text; meaningful when it has more than ``i`` fields."""
+    return F.substring_index(F.substring_index(_col(c), sep, i + 1), sep, -1)
+
+
 def day_prefix(c, length: int = 10) -> Column:
     """The first ``length`` characters of a time text, NULL when it is shorter.
 

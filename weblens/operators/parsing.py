@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weblens.functions.columns import is_blank, split_fields
+from weblens.functions.columns import field_at, has_fields, is_blank, split_fields
 
 # Grammar of a web-server access log line (common log format), anchored at
 # the first character only, so a referer/agent tail after the size is
@@ -150,17 +150,15 @@ def non_blank_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def complete_track_lines(lines: DataFrame, n: int = TRACK_MIN_FIELDS, line_col: str = "line") -> DataFrame:
     """Keep non-blank lines with at least ``n`` tab-separated fields after trailing empties go."""
-    ok = ~is_blank(line_col) & (F.size(split_fields(F.col(line_col), "\t")) >= n)
-    return lines.where(ok)
+    return lines.where(~is_blank(line_col) & has_fields(line_col, n))
 
 
 def track_status(line_col: str = "line") -> Column:
     """Why a click record is rejected: 'blank', 'short', 'undated', else 'parsed'."""
-    fields = split_fields(F.col(line_col), "\t")
     return (
         F.when(is_blank(line_col), F.lit("blank"))
-        .when(F.size(fields) < TRACK_MIN_FIELDS, F.lit("short"))
-        .when(F.length(F.get(fields, TRACK_TIME)) < DAY_LENGTH, F.lit("undated"))
+        .when(~has_fields(line_col, TRACK_MIN_FIELDS), F.lit("short"))
+        .when(F.length(field_at(line_col, TRACK_TIME)) < DAY_LENGTH, F.lit("undated"))
         .otherwise(F.lit("parsed"))
     )
 
@@ -174,11 +172,13 @@ def parse_track_log(lines: DataFrame, line_col: str = "line", on_error: str = "d
     least ten characters.  ``day`` is the first ten characters of the track
     time, not validated.  Other input columns (``ds``, ``hour``) are kept in
     front.  With ``keep_time`` the full ``track_time`` is kept as well.
+
+    Fields are cut out by position with byte scans; no array of all thirty
+    fields is built.
     """
-    fields = split_fields(F.col(line_col), "\t")
-    track_time = F.get(fields, TRACK_TIME)
+    track_time = field_at(line_col, TRACK_TIME)
     ok = F.coalesce(
-        ~is_blank(line_col) & (F.size(fields) >= TRACK_MIN_FIELDS) & (F.length(track_time) >= DAY_LENGTH),
+        ~is_blank(line_col) & has_fields(line_col, TRACK_MIN_FIELDS) & (F.length(track_time) >= DAY_LENGTH),
         F.lit(False),
     )
     carried = [c for c in lines.columns if c != line_col]
@@ -186,8 +186,8 @@ def parse_track_log(lines: DataFrame, line_col: str = "line", on_error: str = "d
     return _keep(lines, ok, on_error, "click record").select(
         *carried,
         F.substring(track_time, 1, DAY_LENGTH).alias("day"),
-        F.get(fields, TRACK_URL).alias("url"),
-        F.get(fields, TRACK_GUID).alias("guid"),
+        field_at(line_col, TRACK_URL).alias("url"),
+        field_at(line_col, TRACK_GUID).alias("guid"),
         *extra,
     )
 
@@ -201,8 +201,10 @@ def parse_page_views(lines: DataFrame, line_col: str = "line", on_error: str = "
     fewer than seven fields left are rejected, fields after the seventh are
     ignored, quotes are data and empty fields are ''.
     """
-    fields = split_fields(F.col(line_col), "\t")
-    ok = F.coalesce(F.size(fields) >= len(PAGE_VIEW_FIELDS), F.lit(False))
+    width = len(PAGE_VIEW_FIELDS)
+    ok = F.coalesce(has_fields(line_col, width), F.lit(False))
+    # A split with a limit keeps everything after the seventh tab in one piece.
+    fields = F.split(F.col(line_col), "\t", width + 1)
     return _keep(lines, ok, on_error, "page view line").select(
         *[F.get(fields, i).alias(name) for i, name in enumerate(PAGE_VIEW_FIELDS)]
     )
@@ -217,12 +219,12 @@ def parse_scores(lines: DataFrame, line_col: str = "line", on_error: str = "drop
     the second piece must be an optional sign and ASCII digits within the
     signed 32-bit range.  Further pieces are ignored.
     """
-    pieces = split_fields(F.col(line_col), " ")
-    score_text = F.get(pieces, 1)
+    score_text = field_at(line_col, 1, " ")
     score = score_text.try_cast("int")
-    ok = F.coalesce(score_text.rlike(_SCORE_TEXT) & score.isNotNull(), F.lit(False))
+    ok = F.coalesce(has_fields(line_col, 2, " ") & score_text.rlike(_SCORE_TEXT) & score.isNotNull(),
+                    F.lit(False))
     return _keep(lines, ok, on_error, "score line").select(
-        F.get(pieces, 0).alias("key"), score.alias("score")
+        field_at(line_col, 0, " ").alias("key"), score.alias("score")
     )
 
 
