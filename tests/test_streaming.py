@@ -123,3 +123,10 @@ def test_state_partitions_apply_to_the_stream_only(spark, scratch):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert len([d for d in os.listdir(os.path.join(ck, "state", "0")) if d.isdigit()]) == 3
     assert sorted(tuple(r) for r in jobs.read_running_word_count(spark, out).collect()) == [("a", 2), ("b", 1)]
+
+
+def test_results_are_empty_before_the_first_batch(spark, scratch):
+    out = os.path.join(scratch, "never-written")
+    assert jobs.read_running_word_count(spark, out).count() == 0
+    assert jobs.read_batch_word_count(spark, out).columns == ["file_id", "word", "cnt"]
+    assert jobs.read_daily_traffic(spark, out).count() == 0

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,11 +27,20 @@ def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Every published row, with its ``batch_id``."""
+    """Every published row, with its ``batch_id``.
+
+    Before the first batch has been published the result is empty (given a
+    ``schema``).
+    """
     reader = spark.read
     if schema:
         reader = reader.schema(schema + ", batch_id BIGINT")
-    return reader.parquet(path)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if schema is None or "PATH_NOT_FOUND" not in str(error):
+            raise
+        return spark.createDataFrame([], schema + ", batch_id BIGINT")
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str],
