@@ -158,3 +158,13 @@ def test_size_bound_pattern_matches_integer_comparison():
         bounded = re.compile(parsing._digits_at_most(small) + r"\Z")
         for v in range(0, 1200):
             assert bool(bounded.match(str(v))) == (v <= int(small)), (small, v)
+
+
+def test_null_lines_are_rejected_everywhere(spark):
+    df = spark.createDataFrame([("d", "h", None)], "ds string, hour string, line string")
+    assert parsing.parse_track_log(df).count() == 0
+    assert df.select(parsing.track_status("line")).first()[0] == "blank"
+    assert parsing.parse_page_views(df).count() == 0 and parsing.parse_scores(df).count() == 0
+    assert parsing.tokenize(df.withColumn("file_id", df.ds)).count() == 0
+    logs = spark.createDataFrame([("s", None)], "source string, line string")
+    assert parsing.parse_access_log(logs).count() == 0 and parsing.valid_access_lines(logs).count() == 0

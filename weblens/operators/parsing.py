@@ -154,9 +154,9 @@ def complete_track_lines(lines: DataFrame, n: int = TRACK_MIN_FIELDS, line_col:
 
 
 def track_status(line_col: str = "line") -> Column:
-    """Why a click record is rejected: 'blank', 'short', 'undated', else 'parsed'."""
+    """Why a click record is rejected: 'blank' (NULL too), 'short', 'undated', else 'parsed'."""
     return (
-        F.when(is_blank(line_col), F.lit("blank"))
+        F.when(F.col(line_col).isNull() | is_blank(line_col), F.lit("blank"))
         .when(~has_fields(line_col, TRACK_MIN_FIELDS), F.lit("short"))
         .when(F.length(field_at(line_col, TRACK_TIME)) < DAY_LENGTH, F.lit("undated"))
         .otherwise(F.lit("parsed"))

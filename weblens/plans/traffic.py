@@ -219,7 +219,7 @@ FROM ({DAILY_TRAFFIC_SQL})
 
 TRACK_REJECT_SUMMARY_SQL = f"""
 WITH f AS (SELECT ds, line, {_TRACK_FIELDS} AS fields FROM track_lines),
-s AS (SELECT ds, CASE WHEN NOT {_NOT_BLANK.format('line')} THEN 'blank'
+s AS (SELECT ds, CASE WHEN line IS NULL OR NOT {_NOT_BLANK.format('line')} THEN 'blank'
                       WHEN len(fields) < 21 THEN 'short'
                       WHEN length(fields[18]) < 10 THEN 'undated' ELSE 'parsed' END AS status
       FROM f)
