@@ -101,7 +101,7 @@ def track_reject_summary(spark: SparkSession, root: str, rejects_path: str | Non
     store.withColumn("status", parsing.track_status("line")).where(F.col("status") != "parsed") \
         .select("ds", "hour", "status", "line").write.mode("errorifexists").parquet(path)
     rejects = spark.read.schema("ds STRING, hour STRING, status STRING, line STRING").parquet(path)
-    # The split and checks ran once, for the rejects; the totals read only ds.
+    # The record checks ran once, for the rejects; the totals read only ds.
     totals = store.groupBy("ds").agg(F.count("*").alias("total"))
     reasons = ("blank", "short", "undated")
     rejected = rejects.groupBy("ds").agg(*[F.count_if(F.col("status") == r).alias(r) for r in reasons])
