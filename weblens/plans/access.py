@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weblens.operators import access as ops
 from weblens.operators.parsing import access_line_is_valid, parse_access_log as parse
-from weblens.session import fresh_path, shared_dir
+from weblens.session import fresh_path
+from weblens.sources.catalog import materialize, query_view, sql_view
 from weblens.sources.tables import read_table
 
 
@@ -172,34 +171,6 @@ def access_report(spark: SparkSession, root: str, codes: int = 5, min_hits: int
     return ranked.select(F.inline(rows))
 
 
-@contextmanager
-def sql_view(df: DataFrame, name: str, cache: bool = False):
-    """Register ``df`` as temporary view ``name`` for the block, optionally cached.
-
-    The cache is released and the view dropped when the block ends, so results
-    that must outlive the block have to be materialized inside it.
-    """
-    spark = df.sparkSession
-    df.createOrReplaceTempView(name)
-    if cache:
-        spark.catalog.cacheTable(name)
-    try:
-        yield spark
-    finally:
-        if cache:
-            spark.catalog.uncacheTable(name)
-        spark.catalog.dropTempView(name)
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    """Compute a small result now and cut its lineage, so it no longer needs its inputs.
-
-    The data goes to the session's reliable checkpoint folder.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 ACCESS_REPORT_SQL_STATEMENTS = {
     "content_size": """
         SELECT 'content_size' AS section, item, value FROM (
@@ -231,7 +202,7 @@ def access_report_sql(spark: SparkSession, root: str) -> DataFrame:
         report = sections[0]
         for section in sections[1:]:
             report = report.unionByName(section)
-        return _materialize(report.select("section", "item", F.col("value").cast("bigint")))
+        return materialize(report.select("section", "item", F.col("value").cast("bigint")))
 
 
 def access_sql_view(spark: SparkSession, root: str,
@@ -244,9 +215,7 @@ def access_sql_view(spark: SparkSession, root: str,
     are cached while the answer is computed, and the answer is materialized
     before the cache is released.
     """
-    with sql_view(access_log(spark, root), name, cache=cache) as session:
-        answer = session.sql(sql)
-        return _materialize(answer) if cache else answer
+    return query_view(access_log(spark, root), name, sql, cache)
 
 
 # ----------------------------------------------------------------- check SQL

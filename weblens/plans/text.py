@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from weblens.functions.columns import format_tuple
 from weblens.operators import parsing
 from weblens.operators import text as ops
-from weblens.session import fresh_path, shared_dir
+from weblens.session import fresh_path
+from weblens.sources.catalog import materialize
 from weblens.sinks.jdbc import write_jdbc
 from weblens.sinks.text import write_compacted, write_text
 from weblens.sources.tables import read_table
@@ -45,8 +46,7 @@ def word_count_export(spark: SparkSession, root: str, out_path: str | None = Non
     folder, by default under the shared folder; an existing folder fails the
     job) and returned with ``top_rank`` 1-3 for the three most frequent words.
     """
-    shared_dir(spark)
-    counts = word_count(spark, root).checkpoint(eager=True)
+    counts = materialize(word_count(spark, root))
     write_text(counts, out_path or fresh_path(spark, "word-count"), format_tuple("word", "cnt"))
     return ops.mark_top_words(counts, 3)
 
@@ -67,8 +67,7 @@ def word_count_jdbc_export(spark: SparkSession, root: str, url: str, table: str
     Returns the counts that were appended.  Connection settings and
     credentials come from the caller.
     """
-    shared_dir(spark)
-    counts = word_count(spark, root).checkpoint(eager=True)
+    counts = materialize(word_count(spark, root))
     write_jdbc(counts, url, table, properties, connections,
                column_types="word VARCHAR(4000), cnt BIGINT")
     return counts

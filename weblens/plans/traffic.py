@@ -9,7 +9,8 @@ from weblens.functions.columns import format_tuple
 from weblens.operators import parsing
 from weblens.operators import traffic as ops
 from weblens.operators.ranking import count_and_any
-from weblens.session import fresh_path, shared_dir
+from weblens.session import fresh_path
+from weblens.sources.catalog import materialize
 from weblens.sinks.text import write_text
 from weblens.sources.tables import table_path
 from weblens.sources.text import scan_text, scan_track_store
@@ -115,8 +116,7 @@ TRAFFIC_LINE = ("day", ("pv", "uv"))
 
 def _export(df: DataFrame, path: str) -> DataFrame:
     """Materialize a small result, then save it as tuple text ``(day,(pv,uv))``."""
-    shared_dir(df.sparkSession)
-    result = df.checkpoint(eager=True)
+    result = materialize(df)
     write_text(result, path, format_tuple(*TRAFFIC_LINE))
     return result
 

@@ -14,10 +14,13 @@ Two ways to register:
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weblens.session import shared_dir
+
 SOURCE_PROPERTY = "weblens.source"
 
 
@@ -93,3 +96,45 @@ def register_partitioned_table(df: DataFrame, name: str, location: str,
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a catalog table by name."""
     return spark.read.table(name)
+
+
+@contextmanager
+def sql_view(df: DataFrame, name: str, cache: bool = False) -> Iterator[SparkSession]:
+    """Register ``df`` as temporary view ``name`` for the block, optionally cached.
+
+    The cache is released and the view dropped when the block ends, so results
+    that must outlive the block have to be materialized inside it (see
+    :func:`materialize`).
+    """
+    spark = df.sparkSession
+    df.createOrReplaceTempView(name)
+    if cache:
+        spark.catalog.cacheTable(name)
+    try:
+        yield spark
+    finally:
+        if cache:
+            spark.catalog.uncacheTable(name)
+        spark.catalog.dropTempView(name)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a result now and cut its lineage, so it no longer needs its inputs or caches.
+
+    The rows go to the session's reliable checkpoint folder, which survives
+    the loss of an executor.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def query_view(df: DataFrame, name: str, sql: str, cache: bool = False) -> DataFrame:
+    """Answer ``sql`` over ``df`` registered as view ``name``.
+
+    Without ``cache`` the answer is lazy.  With ``cache`` the view is cached
+    while the answer is computed, and the answer is materialized before the
+    cache is released.
+    """
+    with sql_view(df, name, cache=cache) as session:
+        answer = session.sql(sql)
+        return materialize(answer) if cache else answer
