@@ -48,15 +48,18 @@ def _start(df: DataFrame, sink, checkpoint: str, trigger: dict | None, mode: str
 # --------------------------------------------------------------- word counts
 
 def start_batch_word_count(lines: DataFrame, out_path: str, checkpoint: str,
-                           trigger: dict | None = None) -> StreamingQuery:
+                           trigger: dict | None = None,
+                           output_files: int | None = None) -> StreamingQuery:
     """Count tokens within each micro-batch, per ``file_id``; nothing carries over.
 
     The counting runs inside ``foreachBatch``, as a batch aggregation of that
-    batch's rows only, so there is no streaming state.
+    batch's rows only, so there is no streaming state.  ``output_files``
+    caps the files each batch writes (the final aggregation then runs in that
+    many tasks), which suits batches of one file each.
     """
     def per_batch(batch: DataFrame) -> DataFrame:
         return text_ops.word_count(parsing.tokenize(batch), by=("file_id",))
-    return _start(lines, batch_writer(out_path, per_batch), checkpoint, trigger)
+    return _start(lines, batch_writer(out_path, per_batch, output_files), checkpoint, trigger)
 
 
 def read_batch_word_count(spark: SparkSession, out_path: str) -> DataFrame:
@@ -66,12 +69,13 @@ def read_batch_word_count(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def start_word_preview(lines: DataFrame, out_path: str, checkpoint: str, n: int = 10,
-                       trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None,
+                       output_files: int | None = None) -> StreamingQuery:
     """Publish, after every micro-batch, the counts of each file's ``n`` smallest words."""
     def preview(batch: DataFrame) -> DataFrame:
         counts = text_ops.word_count(parsing.tokenize(batch), by=("file_id",))
         return text_ops.per_batch_preview(counts, n, "file_id")
-    return _start(lines, batch_writer(out_path, preview), checkpoint, trigger)
+    return _start(lines, batch_writer(out_path, preview, output_files), checkpoint, trigger)
 
 
 def start_running_word_count(lines: DataFrame, out_path: str, checkpoint: str,
