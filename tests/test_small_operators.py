@@ -27,3 +27,18 @@ def test_row_rendering_and_codecs(spark):
                      day_prefix("t").alias("day"),
                      decode_utf8(encode_utf8("cnt")).alias("text")).collect()
     assert [tuple(r) for r in rows] == [("s1 -> 3", "s1 : 3", "2024-03-01", "3"), (" -> 1", " : 1", None, "1")]
+
+
+def test_session_durations_ignore_the_session_time_zone(spark):
+    from weblens.operators.traffic import session_durations
+    rows = [("2024-03-10 01:59:00", "s1"), ("2024-03-10 02:30:00", "s1"), ("2024-03-10 03:30:00", "s1"),
+            ("", "s2"), ("2024-02-31 10:00:00", "s2"), ("bad", "")]
+    views = spark.createDataFrame(rows, "track_time string, session_id string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = {r.session_id: tuple(r)[1:] for r in session_durations(views).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == {"s1": (3, "2024-03-10 01:59:00", "2024-03-10 03:30:00", 5460),
+                   "s2": (2, None, None, None), "": (1, None, None, None)}
