@@ -35,14 +35,19 @@ def sf001() -> str:
     return table_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck_sf001(sf001):
+def duck_views(folder: str):
+    """A DuckDB connection with every raw table of ``folder`` as a view under its name."""
     con = duckdb.connect()
     for name in RAW_TABLES:
-        con.sql(f"CREATE VIEW {name} AS SELECT * FROM '{sf001}/{name}.parquet'")
+        con.sql(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck_sf001(sf001):
+    return duck_views(sf001)
+
+
 @pytest.fixture
 def scratch(tmp_path) -> str:
     return str(tmp_path)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+import os
+
+from tests.conftest import duck_views, table_dir
 from tests.helpers import bag
 from weblens.plans import access, cells, pageviews, scores, staff, tables, text, traffic
 
@@ -71,6 +74,16 @@ def test_job_matches_sql(spark, sf001, duck_sf001, job, sql):
     assert got == want
 
 
+ODD = table_dir("odd")
+
+
+@pytest.mark.skipif(not os.path.isdir(ODD), reason="no odd tables next to the scale folders")
+@pytest.mark.parametrize("job,sql", CASES, ids=[f"odd-{j.__module__.split('.')[-1]}.{j.__name__}" for j, _ in CASES])
+def test_job_matches_sql_on_odd_rows(spark, job, sql):
+    """The same comparison over small tables full of NULLs, repeated rows and repeated keys."""
+    assert bag(job(spark, ODD).collect()) == bag(duck_views(ODD).sql(sql).fetchall())
+
+
 def test_upper_names_is_unicode_upper(spark, sf001):
     rows = staff.upper_names(spark, sf001).collect()
     assert len(rows) == spark.read.parquet(f"{sf001}/emp.parquet").count()
