@@ -130,3 +130,30 @@ def test_results_are_empty_before_the_first_batch(spark, scratch):
     assert jobs.read_running_word_count(spark, out).count() == 0
     assert jobs.read_batch_word_count(spark, out).columns == ["file_id", "word", "cnt"]
     assert jobs.read_daily_traffic(spark, out).count() == 0
+
+
+def test_compacted_snapshot_gives_the_same_latest_rows(spark, scratch):
+    from weblens.streaming.publish import compact_latest, read_latest
+    out = os.path.join(scratch, "out")
+    write = batch_writer(out)
+    schema = "word STRING, cnt BIGINT"
+    write(spark.createDataFrame([("a", 2), ("b", 1)], schema), 0)
+    write(spark.createDataFrame([("a", 3), ("c", 1)], schema), 1)
+    assert compact_latest(spark, out, ["word"], ["cnt"], schema) == 1
+    write(spark.createDataFrame([("c", 2)], schema), 2)
+    expected = [("a", 3), ("b", 1), ("c", 2)]
+    assert sorted(tuple(r) for r in read_latest(spark, out, ["word"], ["cnt"], schema).collect()) == expected
+    assert compact_latest(spark, out, ["word"], ["cnt"], schema) == 2
+    assert compact_latest(spark, out, ["word"], ["cnt"], schema) == 2
+    assert sorted(tuple(r) for r in read_latest(spark, out, ["word"], ["cnt"], schema).collect()) == expected
+    assert read_batches(spark, out, schema).count() == 5
+
+
+def test_snapshot_without_marker_is_ignored(spark, scratch):
+    from weblens.streaming.publish import SNAPSHOTS, read_latest
+    out = os.path.join(scratch, "out")
+    schema = "word STRING, cnt BIGINT"
+    batch_writer(out)(spark.createDataFrame([("a", 1)], schema), 0)
+    # Rows of a snapshot whose write never finished (made up for the test): no marker exists.
+    spark.createDataFrame([("a", 99)], schema).write.parquet(os.path.join(out, SNAPSHOTS, "rows", "upto=0"))
+    assert [tuple(r) for r in read_latest(spark, out, ["word"], ["cnt"], schema).collect()] == [("a", 1)]
