@@ -49,6 +49,7 @@ CASES = [
     (pageviews.top_referers, pageviews.TOP_REFERERS_SQL),
     (pageviews.top_sessions_report, pageviews.TOP_SESSIONS_REPORT_SQL),
     (pageviews.session_durations, pageviews.SESSION_DURATIONS_SQL),
+    (pageviews.daily_navigation_paths, pageviews.DAILY_NAVIGATION_PATHS_SQL),
     (scores.parse_scores, scores.PARSE_SCORES_SQL),
     (scores.group_top3, scores.GROUP_TOP3_SQL),
     (scores.group_top3_salted, scores.GROUP_TOP3_SALTED_SQL),

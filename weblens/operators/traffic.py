@@ -127,6 +127,31 @@ def approx_daily_uv(track: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 # ------------------------------------------------------------ page-view table
 
+def daily_navigation_paths(views: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` most frequent referer -> url steps of each day, ranked 1..n.
+
+    The day is the first ten characters of the track time; views without a
+    referer or with a track time shorter than ten characters are left out.
+    Steps are counted with partial aggregation, and each day keeps its best
+    ``n`` through a per-partition group limit, so a popular day or page never
+    sends more than ``n`` candidates per partition to one task.  Ties go to the
+    smaller referer, then the smaller url.
+    """
+    day = F.when(F.length("track_time") >= 10, F.substring("track_time", 1, 10))
+    steps = (
+        views.where(F.col("referer") != "")
+        .select(day.alias("day"), "referer", "url")
+        .where(F.col("day").isNotNull())
+        .groupBy("day", "referer", "url").agg(F.count("*").alias("views"))
+    )
+    window = Window.partitionBy("day").orderBy(F.col("views").desc(), F.col("referer"), F.col("url"))
+    return (
+        steps.withColumn("rank", F.row_number().over(window))
+        .where(F.col("rank") <= n)
+        .select("day", "rank", "referer", "url", "views")
+    )
+
+
 def top_sessions(views: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` sessions with the most page views; '' is a session."""
     counts = views.groupBy("session_id").agg(F.count("*").alias("cnt"))

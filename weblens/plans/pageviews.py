@@ -35,6 +35,11 @@ def top_referers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return ops.top_referers(page_views(spark, root), k)
 
 
+def daily_navigation_paths(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent referer -> url steps of each day, to map how visitors move."""
+    return ops.daily_navigation_paths(page_views(spark, root), 10)
+
+
 def session_durations(spark: SparkSession, root: str) -> DataFrame:
     """Per session: views, first and last readable track time and the seconds between them."""
     return ops.session_durations(page_views(spark, root))
@@ -89,6 +94,14 @@ SELECT referer, count(*) AS cnt FROM views WHERE referer <> '' GROUP BY referer
 ORDER BY cnt DESC, referer LIMIT 10
 """
 
+DAILY_NAVIGATION_PATHS_SQL = _WITH_VIEWS + """
+, steps AS (SELECT substring(track_time, 1, 10) AS day, referer, url, count(*) AS views FROM views
+            WHERE referer <> '' AND length(track_time) >= 10 GROUP BY ALL)
+SELECT day, CAST(rank AS INTEGER) AS rank, referer, url, views FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY views DESC, referer, url) AS rank FROM steps)
+WHERE rank <= 10
+"""
+
 SESSION_DURATIONS_SQL = _WITH_VIEWS + """
 SELECT session_id, count(*) AS views,
        strftime(min(try_strptime(track_time, '%Y-%m-%d %H:%M:%S')), '%Y-%m-%d %H:%M:%S') AS first_time,
