@@ -61,3 +61,9 @@ def test_sal_avg_sees_only_buffers(spark, sf001):
     plan = plan_of(staff.salary_sql_report(spark, sf001))
     python_at = plan.index("ArrowAggregatePython")
     assert "partial_sum" in plan[python_at:]
+
+
+@pytest.mark.parametrize("job", [traffic.daily_top_urls, access.client_top3_endpoints,
+                                 pageviews.daily_navigation_paths, scores.group_top3_salted])
+def test_ranked_groups_are_limited_before_their_shuffle(spark, sf001, job):
+    assert "WindowGroupLimit" in plan_of(job(spark, sf001))
