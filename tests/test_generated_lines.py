@@ -57,3 +57,27 @@ def test_track_parse_matches_its_rules(spark, records):
         if not blank and len(fields) >= 21 and len(fields[17]) >= 10:
             want.append((fields[17][:10], fields[1], fields[5]))
     assert got == sorted(want)
+
+
+SIZES = st.one_of(st.integers(min_value=0, max_value=2 ** 64).map(str),
+                  st.tuples(st.text(alphabet="0", max_size=3), st.integers(0, 10 ** 20).map(str)).map("".join),
+                  st.sampled_from(["-", "9223372036854775807", "9223372036854775808", "12kb", ""]))
+ACCESS_LINE = st.builds(
+    lambda ip, ws, code, size, tail: f'{ip} - - [01/Mar/2024:10:00:00{ws}+0000] "GET /a?b=1 HTTP/1.1" {code} {size}{tail}',
+    st.sampled_from(["10.0.0.1", "host.example", "a[b", ""]),
+    st.sampled_from([" ", "\t", "\x0b", "  ", "x"]),
+    st.sampled_from(["200", "404", "20", "2000"]),
+    SIZES,
+    st.sampled_from(["", ' "-" "agent"', "kb", "0", " 5"]),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(ACCESS_LINE, min_size=1, max_size=80))
+def test_access_parse_matches_independent_reading(spark, lines):
+    from tests.test_parsing import _python_parse
+    df = spark.createDataFrame([("s", line) for line in lines], "source string, line string")
+    got = sorted(tuple(r[c] for c in parsing.ACCESS_LOG_FIELDS)
+                 for r in parsing.parse_access_log(df).collect())
+    want = sorted(p for p in (_python_parse(line) for line in lines) if p is not None)
+    assert got == want
