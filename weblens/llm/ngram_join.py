@@ -8,8 +8,9 @@ so a document that holds too many signatures alone is linked with nothing, and
 of the others it is enough to meet on the rarest few.
 
 Where many documents meet on a signature, each is first compared with the one
-whose signatures are the most widespread.  Pairs that are still in different
-components afterwards are compared directly.
+whose signatures are the most widespread.  Sets that are still in different
+components afterwards meet again on their rarest common n-grams, first with the
+most widespread set there and then with each other.
 """
 
 from __future__ import annotations
@@ -34,12 +35,15 @@ SIGNATURES = 128
 def fewest_common(size: int, least: float = LEAST, signatures: int = SIGNATURES) -> int:
     """Signatures that a set of ``size`` n-grams shares with every similar set.
 
-    Exact for short documents.  For longer ones the number is binomial, and
-    falls seven standard deviations below its mean in one of 10**11 pairs.
+    Exact for short documents.  For longer ones the number is that of common
+    n-grams among ``signatures`` drawn from at most ``size / least`` in both
+    sets, and falls seven standard deviations below its mean in one of 10**11
+    pairs.
     """
     if size <= least * signatures:
         return max(1, math.ceil(least * size - 1e-9))
-    return max(1, math.floor(signatures * least - 7 * math.sqrt(signatures * least * (1 - least))))
+    left_out = 1 - signatures * least / size
+    return max(1, math.floor(signatures * least - 7 * math.sqrt(signatures * least * (1 - least) * left_out)))
 
 
 def ngram_sets(texts: pa.Array, size: int = WORDS) -> list[np.ndarray]:
@@ -129,6 +133,49 @@ def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").mapInArrow(run, "a BIGINT, b BIGINT")
 
 
+def _named(points: DataFrame, components: DataFrame) -> DataFrame:
+    """Points with the component of each set, which is the set itself if it has no link yet."""
+    return points.drop("component").join(components, points.set_key == components.node, "left").drop("node").withColumn(
+        "component", F.coalesce("component", "set_key"))
+
+
+def _mixed(points: DataFrame) -> DataFrame:
+    """The points where several components meet."""
+    several = (points.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+               .where("low < high").select("part"))
+    return points.join(several, "part", "left_semi")
+
+
+def _across(points: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """The n-grams on which a set meets every similar set of another component, with all n-grams looked at.
+
+    A set must share so many n-grams with such a partner that it is enough to
+    look at its rarest few.  An edited copy whose edits nobody else has may
+    share too few to be similar to anything in another component.
+    """
+    smallest = points.groupBy("part").agg(F.min("size").alias("smallest"))
+    members = points.join(smallest, "part").groupBy("set_key", "size", "component").agg(
+        F.min("smallest").alias("smallest"))
+    grams = sets.join(members, "set_key").select("set_key", "size", "component", "smallest",
+                                                 F.explode("grams").alias("part"))
+    shared = (grams.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                        F.count("*").alias("times")).where("low < high").select("part", "times"))
+    held = (grams.join(shared, "part").groupBy("set_key", "size", "component", "smallest")
+            .agg(F.array_sort(F.collect_list(F.struct("times", "part"))).alias("held")))
+    needed = F.ceil(least / (1 + least) * (F.col("size") + F.greatest("smallest", least * F.col("size"))) - 1e-6)
+    return held.withColumn("needed", needed.cast("int")).where(F.size("held") >= F.col("needed")).select(
+        "set_key", "size", "component", (F.size("held") / F.col("size")).alias("spread"),
+        F.explode(F.slice("held", F.lit(1), F.size("held") - F.col("needed") + 1)).alias("point")
+    ).select("point.part", "set_key", "size", "component", "spread")
+
+
+def _stars(points: DataFrame) -> DataFrame:
+    """For each set, the most widespread set that it meets most often: pairs ``a, b``."""
+    heads = points.groupBy("part").agg(F.max_by("set_key", F.struct("spread", "set_key")).alias("head"))
+    return (points.join(heads, "part").where("set_key != head").groupBy("set_key", "head").agg(F.count("*").alias("met"))
+            .groupBy(F.col("set_key").alias("a")).agg(F.max_by("head", F.struct("met", "head")).alias("b")))
+
+
 def group_near_copies(docs: DataFrame, least: float = LEAST) -> DataFrame:
     """Group documents that are linked directly or through others: ``doc_id, n_shingles, component_id``.
 
@@ -151,20 +198,17 @@ def group_near_copies(docs: DataFrame, least: float = LEAST) -> DataFrame:
     sets = stored(map_documents(docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["set_key"]),
                                 ["set_key", "text"], with_grams, "set_key BIGINT, grams ARRAY<BIGINT>"), "sets")
 
-    heads = points.groupBy("part").agg(F.max_by("set_key", F.struct("spread", "set_key")).alias("head"))
-    stars = (points.join(heads, "part").where("set_key != head").groupBy("set_key", "head").agg(F.count("*").alias("met"))
-             .groupBy("set_key").agg(F.max_by("head", F.struct("met", "head")).alias("head")))
-    links = stored(_similar(stars.select(F.col("set_key").alias("a"), F.col("head").alias("b")), sets, least), "stars")
-    first = connected_components(links)
-
-    grouped = (points.join(first, points.set_key == first.node, "left")
-               .select("part", "set_key", "size", F.coalesce("component", "set_key").alias("component")))
-    mixed = (grouped.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("part"))
-    open_points = stored(grouped.join(mixed, "part", "left_semi"), "open-points")
-    one, other = open_points.alias("one"), open_points.alias("other")
-    rest = (one.join(other, F.expr(f"one.part = other.part AND one.component < other.component "
-                                   f"AND one.size >= {least} * other.size AND other.size >= {least} * one.size"))
+    links = stored(_similar(_stars(points), sets, least), "links")
+    components = connected_components(links)
+    closer = stored(_across(_mixed(_named(points, components)), sets, least), "closer-points")
+    links = stored(links.union(_similar(_stars(closer), sets, least)), "links")
+    components = connected_components(links)
+    closer = stored(_mixed(_named(closer, components)), "open-points")
+    one, other = closer.alias("one"), closer.alias("other")
+    # Neither set can share more than its n-grams that occur in other components.
+    rest = (one.join(other, F.expr(f"one.part = other.part AND one.component < other.component AND {1 + least} * least("
+                                   f"one.spread * one.size, other.spread * other.size) + 1e-6 "
+                                   f">= {least} * (one.size + other.size)"))
             .select(F.col("one.set_key").alias("a"), F.col("other.set_key").alias("b")).distinct())
     groups = connected_components(links.union(_similar(rest, sets, least)))
 
