@@ -22,7 +22,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     the label of the node that this label names, so the rounds grow with the
     logarithm of the longest path.  No links give an empty table.
     """
-    both = stored(links.select("a", "b").union(links.select("b", "a")).where("a != b").distinct(), "links")
+    ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    both = stored(links.where("a != b").select(ways.alias("way")).select("way.*").distinct(), "links")
     labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
                     .select("node", F.least("node", "near").alias("component")), "labels")
     while True:
