@@ -20,27 +20,27 @@ def _current(df):
 
 def test_latest_version_wins_and_null_writes_nothing(spark):
     puts = _puts(spark, [
-        ("hadoop", "info", "count", "234", 1), ("spark", "info", "count", "200", 1),
-        ("hive", "info", "count", "156", 1), ("hive", "info", "count", "157", 5),
-        ("hive", "info", "count", None, 9), ("hive", "info", "Count", "", 2),
-        ("spark", "info", "count", "199", 0), ("spark", "info", "count", "200", 1),
+        ("maple", "info", "count", "71", 1), ("birch", "info", "count", "58", 1),
+        ("cedar", "info", "count", "43", 1), ("cedar", "info", "count", "44", 5),
+        ("cedar", "info", "count", None, 9), ("cedar", "info", "Count", "", 2),
+        ("birch", "info", "count", "57", 0), ("birch", "info", "count", "58", 1),
     ])
     assert _current(puts) == {
-        ("hadoop", "info", "count"): "234", ("spark", "info", "count"): "200",
-        ("hive", "info", "count"): "157", ("hive", "info", "Count"): "",
+        ("maple", "info", "count"): "71", ("birch", "info", "count"): "58",
+        ("cedar", "info", "count"): "44", ("cedar", "info", "Count"): "",
     }
     rows = {r.row_key.decode(): (dict(r.cells), r.n_cells) for r in cells.cell_rows(cells.cell_latest(puts)).collect()}
-    assert rows["hive"] == ({"info:count": b"157", "info:Count": b""}, 2)
-    assert sorted(rows) == ["hadoop", "hive", "spark"]
+    assert rows["cedar"] == ({"info:count": b"44", "info:Count": b""}, 2)
+    assert sorted(rows) == ["birch", "cedar", "maple"]
     summary = cells.cell_table_summary(cells.cell_latest(puts)).first()
     assert summary.cnt == 3 and summary.row_key.decode() in rows
 
 
 def test_puts_from_columns_skip_nulls_and_encode_text(spark):
-    df = spark.createDataFrame([("hadoop", 234, None), ("hive", None, "x")], "word string, count bigint, note string")
+    df = spark.createDataFrame([("maple", 71, None), ("cedar", None, "x")], "word string, count bigint, note string")
     puts = cells.puts_from_columns(df, "word", ["count", "note"], F.lit(7), key_prefix="word#")
     got = {(r.row_key, r.qualifier, r.value, r.version) for r in puts.collect()}
-    assert got == {(b"word#hadoop", "count", b"234", 7), (b"word#hive", "note", b"x", 7)}
+    assert got == {(b"word#maple", "count", b"71", 7), (b"word#cedar", "note", b"x", 7)}
 
 
 def test_next_version_is_above_all(spark):

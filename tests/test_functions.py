@@ -106,3 +106,20 @@ def test_has_fields_and_field_at_agree_with_split_fields(spark):
         for i in range(0, 3):
             if len(row.t.split("\t")) > i:
                 assert row[f"f{i}"] == row.t.split("\t")[i], (row.t, i)
+
+
+def test_large_ties_round_away_from_zero(spark):
+    rows = spark.sql("SELECT double_scala(x, 2) r FROM VALUES (53169399150242.625D), (-53169399150242.625D), (2.125D), "
+                     "(999999999999.375D) AS t(x)").collect()
+    assert [r.r for r in rows] == [53169399150242.63, -53169399150242.63, 2.13, 999999999999.38]
+
+
+def test_upper_case_ignores_the_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    before = locale.getDefault()
+    try:
+        locale.setDefault(locale.forLanguageTag("tr"))
+        row = spark.createDataFrame([("çiğdem straße",)], "s string").selectExpr("toUpper(s) AS u").first()
+    finally:
+        locale.setDefault(before)
+    assert row.u == "ÇIĞDEM STRASSE"

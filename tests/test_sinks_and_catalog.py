@@ -56,8 +56,6 @@ def test_catalog_table_keeps_text_partitions(spark, scratch):
     assert dict(back.schema.simpleString() and [(f.name, f.dataType.simpleString()) for f in back.schema.fields]) == {
         "line": "string", "ds": "string", "hour": "string"}
     assert sorted(tuple(r) for r in back.select("line", "ds", "hour").collect()) == sorted(tuple(r) for r in df.collect())
-    register_partitioned_table(df.limit(1), "clicks_test", os.path.join(scratch, "clicks2"))
-    assert read_catalog_table(spark, "clicks_test").count() == 1
 
 
 def test_catalog_summary_over_click_log(spark, sf001):
@@ -81,30 +79,38 @@ def test_partitioned_store_prunes_folders(spark, sf001, scratch):
     assert (missing.ds, missing.hour, missing.cnt, missing.line) == ("19990101", "00", 0, None)
 
 
-def test_catalog_registration_reuses_copy_and_registers_stores_in_place(spark, scratch):
-    df = spark.createDataFrame([("x", "20240301", "08"), ("y", "20240302", "18")],
-                               "line string, ds string, hour string")
-    src = os.path.join(scratch, "flat")
-    df.write.parquet(src)
-    flat = spark.read.parquet(src)
-    assert register_partitioned_table(flat, "clicks_reuse", os.path.join(scratch, "copy1"))
-    assert not register_partitioned_table(flat, "clicks_reuse", os.path.join(scratch, "copy2"))
-    assert not os.path.exists(os.path.join(scratch, "copy2"))
-    store = os.path.join(scratch, "store")
-    write_track_store(flat, store)
-    from weblens.sources.catalog import register_external_table
-    register_external_table(spark, "clicks_store", store, "line STRING, ds STRING, hour STRING", ["ds", "hour"])
-    back = read_catalog_table(spark, "clicks_store")
-    assert sorted(tuple(r) for r in back.select("line", "ds", "hour").collect()) == [
-        ("x", "20240301", "08"), ("y", "20240302", "18")]
-    assert "PartitionFilters" in back.where("hour = '08'")._jdf.queryExecution().executedPlan().toString()
-
-
-def test_catalog_copy_is_not_reused_for_a_different_plan(spark, scratch):
-    src = os.path.join(scratch, "flat")
-    spark.createDataFrame([("x", "20240301", "08"), ("y", "20240302", "18")],
-                          "line string, ds string, hour string").write.parquet(src)
-    flat = spark.read.parquet(src)
-    assert register_partitioned_table(flat, "clicks_plan", os.path.join(scratch, "a"))
-    assert register_partitioned_table(flat.where("hour = '08'"), "clicks_plan", os.path.join(scratch, "b"))
-    assert read_catalog_table(spark, "clicks_plan").count() == 1
+def _click_folder(spark, folder, rows):
+    spark.createDataFrame(rows, "line string, ds string, hour string").coalesce(1).write.mode("overwrite").parquet(
+        f"{folder}/track_lines.parquet")
+    return folder
+
+
+def test_each_folder_keeps_its_own_catalog_rows(spark, scratch):
+    first = _click_folder(spark, f"{scratch}/ds=1/a", [("x", "20240301", "08")])
+    second = _click_folder(spark, f"{scratch}/b", [("y", "20240302", "18"), ("z", "20240302", "19")])
+    one, other = tables.catalog_table_scan(spark, first), tables.catalog_table_scan(spark, second)
+    assert [tuple(r) for r in one.collect()] == [("x", "20240301", "08")]
+    assert sorted(tuple(r) for r in other.collect()) == [("y", "20240302", "18"), ("z", "20240302", "19")]
+
+
+def test_a_file_replaced_in_place_is_read_again(spark, scratch):
+    source, target = (_click_folder(spark, f"{scratch}/{name}", rows) for name, rows in (
+        ("new", [("p", "20240301", "08"), ("q", "20240301", "09")]), ("old", [("x", "20240301", "08")])))
+    assert tables.catalog_table_summary(spark, target).first().cnt == 1
+    old, new = (glob.glob(f"{f}/track_lines.parquet/part-*")[0] for f in (target, source))
+    with open(new, "rb") as file:
+        content = file.read()
+    with open(old, "wb") as file:
+        file.write(content)
+    for check in glob.glob(f"{target}/track_lines.parquet/.part-*.crc"):
+        os.remove(check)
+    spark.catalog.refreshByPath(target)
+    assert sorted(r.line for r in tables.catalog_table_scan(spark, target).collect()) == ["p", "q"]
+
+
+def test_a_partitioned_store_is_registered_in_place(spark, scratch):
+    write_track_store(spark.createDataFrame([("x", "20240301", "08"), ("y", "20240302", "18")],
+                                            "line string, ds string, hour string"), f"{scratch}/track_lines.parquet")
+    back = tables.catalog_table_scan(spark, scratch)
+    assert sorted(tuple(r) for r in back.collect()) == [("x", "20240301", "08"), ("y", "20240302", "18")]
+    assert all(scratch in f for f in back.inputFiles())

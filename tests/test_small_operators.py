@@ -10,11 +10,10 @@ from weblens.sources.text import scan_values
 
 
 def test_literal_rows_counts_and_ordered_limits(spark):
-    # The three word counts below are made up for the test.
-    df = scan_values(spark, [("hadoop", 234), ("spark", 200), ("hive", 156)], "word string, cnt int")
+    df = scan_values(spark, [("maple", 71), ("birch", 58), ("cedar", 43)], "word string, cnt int")
     assert ranking.row_count(df).first().cnt == 3
-    assert [r.word for r in ranking.limit_rows(df, 2, ["word"]).collect()] == ["hadoop", "hive"]
-    assert ranking.first_row(df, [F.col("cnt").desc()]).first().word == "hadoop"
+    assert [r.word for r in ranking.limit_rows(df, 2, ["word"]).collect()] == ["birch", "cedar"]
+    assert ranking.first_row(df, [F.col("cnt").desc()]).first().word == "maple"
     assert ranking.first_row(df).count() == 1
     assert ranking.row_count(df.where("false")).first().cnt == 0
 
@@ -42,3 +41,16 @@ def test_session_durations_ignore_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == {"s1": (3, "2024-03-10 01:59:00", "2024-03-10 03:30:00", 5460),
                    "s2": (2, None, None, None), "": (1, None, None, None)}
+
+
+def test_session_durations_inside_a_skipped_hour(spark):
+    from weblens.operators.traffic import session_durations
+    views = spark.createDataFrame([("2024-03-31 02:10:00", "s"), ("2024-03-31 03:05:00", "s")],
+                                  "track_time string, session_id string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        row = session_durations(views).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert tuple(row) == ("s", 2, "2024-03-31 02:10:00", "2024-03-31 03:05:00", 3300)

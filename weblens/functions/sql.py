@@ -18,17 +18,19 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import DoubleType
 
 # Upper case with Unicode's full case mapping in the root locale: 'ß' gives
-# 'SS', the ligature 'ﬁ' gives 'FI', and 'i' always gives 'I'.
+# 'SS', the ligature 'ﬁ' gives 'FI', and 'i' always gives 'I'.  The collation
+# keeps the machine's own locale out of it.
 TO_UPPER_SQL = """
 CREATE OR REPLACE TEMPORARY FUNCTION toUpper(s STRING) RETURNS STRING
-RETURN upper(s)
+RETURN upper(s COLLATE UNICODE) COLLATE UTF8_BINARY
 """
 
 # Rounds the exact binary value of x to k decimals, exact ties away from
 # zero, as java.math.BigDecimal(x).setScale(k, HALF_UP) does.
 #   k >= 0: x*10^k is exactly halfway iff x*2^(k+1) is an odd integer (the
 #           scaling by a power of two is exact); such ties go up in
-#           magnitude.  Every other value is rounded by format_number, which
+#           magnitude, with the whole part kept apart so that large values
+#           don't lose their half.  Every other value is rounded by format_number, which
 #           reads the exact binary value and differs from HALF_UP only on ties.
 #   k < 0:  the remainder of |x| modulo 10^-k is exact in floating point, so
 #           it is compared with the half step directly.
@@ -39,7 +41,7 @@ RETURN CASE
   WHEN x IS NULL OR k IS NULL THEN CAST(NULL AS DOUBLE)
   WHEN isnan(x) OR abs(x) = double('Infinity') THEN x
   WHEN k >= 0 AND abs(x) * pow(2, k + 1) % 2 = 1
-    THEN sign(x) * (abs(x) * pow(10, k) + 0.5) / pow(10, k)
+    THEN sign(x) * (floor(abs(x)) + floor((abs(x) - floor(abs(x))) * pow(10, k) + 0.5) / pow(10, k))
   WHEN k >= 0 THEN CAST(replace(format_number(x, k), ',', '') AS DOUBLE)
   ELSE sign(x) * (abs(x) - abs(x) % pow(10, -k)
                   + CASE WHEN abs(x) % pow(10, -k) >= 5 * pow(10, -k - 1)

@@ -15,20 +15,26 @@ from weblens.operators.parsing import access_day
 from weblens.operators.ranking import count_top_k, top_k
 
 
+def total_size() -> Column:
+    """Sum of the content sizes, wide enough for any number of 64-bit sizes."""
+    return F.sum(F.col("content_size").cast("decimal(20,0)"))
+
+
 def content_size_stats(log: DataFrame) -> DataFrame:
     """Total, count, truncated average, minimum and maximum content size, in one pass.
 
     The average is the integer division of the total by the count.  With no
-    rows, ``cnt`` is 0 and the other columns are NULL.
+    rows, ``cnt`` is 0 and the other columns are NULL; a total beyond 64 bits
+    is NULL too.
     """
     return log.agg(
-        F.sum("content_size").cast("bigint").alias("total_size"),
+        total_size().alias("total"),
         F.count("*").alias("cnt"),
         F.min("content_size").alias("min_size"),
         F.max("content_size").alias("max_size"),
     ).select(
-        "total_size", "cnt",
-        F.when(F.col("cnt") > 0, F.expr("total_size div cnt")).alias("avg_size"),
+        F.col("total").try_cast("bigint").alias("total_size"), "cnt",
+        F.when(F.col("cnt") > 0, F.expr("total div cnt")).alias("avg_size"),
         "min_size", "max_size",
     )
 
@@ -51,7 +57,7 @@ def top_endpoints(log: DataFrame, k: int = 5) -> DataFrame:
 def endpoint_bytes_top(log: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` endpoints that served the most bytes, with their request counts."""
     per_endpoint = log.groupBy("endpoint").agg(
-        F.sum("content_size").cast("bigint").alias("total_size"), F.count("*").alias("requests"))
+        total_size().try_cast("bigint").alias("total_size"), F.count("*").alias("requests"))
     return top_k(per_endpoint, "endpoint", "total_size", k)
 
 
@@ -59,7 +65,7 @@ def daily_access_volume(log: DataFrame) -> DataFrame:
     """Requests, bytes and distinct clients per calendar day (NULL day for unreadable dates)."""
     return log.groupBy(access_day("date_time").alias("day")).agg(
         F.count("*").alias("requests"),
-        F.sum("content_size").cast("bigint").alias("bytes"),
+        total_size().try_cast("bigint").alias("bytes"),
         F.count_distinct("ip").alias("clients"),
     )
 
@@ -68,10 +74,28 @@ def daily_status_counts(log: DataFrame) -> DataFrame:
     """Requests and bytes per calendar day and response status code."""
     return log.groupBy(access_day("date_time").alias("day"), "response_code").agg(
         F.count("*").alias("requests"),
-        F.sum("content_size").cast("bigint").alias("bytes"),
+        total_size().try_cast("bigint").alias("bytes"),
     )
 
 
+def crawler_share(log: DataFrame, suffix: str = ".bots.example") -> DataFrame:
+    """Per day, the share of requests and bytes that went to clients whose host name ends with ``suffix``.
+
+    Letters A-Z match in either case.  Days without crawlers are listed, and
+    unreadable dates count as a NULL day.  ``byte_share`` is NULL on a day
+    without any bytes.
+    """
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    crawler = F.translate("ip", upper, lower).endswith(suffix.translate(str.maketrans(upper, lower)))
+    size = F.col("content_size").cast("decimal(20,0)")
+    return log.groupBy(access_day("date_time").alias("day")).agg(
+        F.count("*").alias("requests"), F.count_if(crawler).alias("crawler_requests"),
+        F.sum(F.when(crawler, size).otherwise(0)).cast("double").alias("crawler_size"),
+        total_size().cast("double").alias("size"),
+    ).select("day", "requests", "crawler_requests", (F.col("crawler_requests") / F.col("requests")).alias("request_share"),
+             F.when(F.col("size") > 0, F.col("crawler_size") / F.col("size")).alias("byte_share"))
+
+
 def client_top_endpoints(log: DataFrame, n: int = 3) -> DataFrame:
     """Every client's request count and its ``n`` most requested endpoints.
 

@@ -178,18 +178,16 @@ def session_durations(views: DataFrame) -> DataFrame:
     times and duration.  The empty session id is a session.
     """
     # Wall-clock times without a zone, so no session time zone or daylight
-    # saving change can move them.  The text is fixed-width, so its order is
-    # the time order and first/last are taken from the text itself.
+    # saving change can move them.
     well_formed = F.col("track_time").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
     ts = F.when(well_formed, F.col("track_time").try_cast("timestamp_ntz"))
-    readable = F.when(ts.isNotNull(), F.col("track_time"))
     return (
-        views.select("session_id", ts.alias("ts"), readable.alias("readable"))
+        views.select("session_id", ts.alias("ts"))
         .groupBy("session_id")
-        .agg(F.count("*").alias("views"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
-             F.min("readable").alias("first_time"), F.max("readable").alias("last_time"))
+        .agg(F.count("*").alias("views"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
         .select(
-            "session_id", "views", "first_time", "last_time",
-            F.timestamp_diff("SECOND", "first_ts", "last_ts").alias("duration_sec"),
+            "session_id", "views", F.col("first_ts").cast("string").alias("first_time"),
+            F.col("last_ts").cast("string").alias("last_time"),
+            F.expr("CAST(CAST(last_ts - first_ts AS INTERVAL SECOND) AS BIGINT)").alias("duration_sec"),
         )
     )

@@ -107,6 +107,11 @@ def access_reject_summary(spark: SparkSession, root: str, rejects_path: str | No
     return ops.reject_summary(lines.select("source"), rejects.select("source"), "source")
 
 
+def crawler_share(spark: SparkSession, root: str, suffix: str = ".bots.example") -> DataFrame:
+    """Per day, the share of requests and bytes from clients whose host name marks them as crawlers."""
+    return ops.crawler_share(access_log(spark, root), suffix)
+
+
 # ------------------------------------------------------------------ reports
 
 def access_report(spark: SparkSession, root: str, codes: int = 5, min_hits: int = 20,
@@ -129,10 +134,12 @@ def access_report(spark: SparkSession, root: str, codes: int = 5, min_hits: int
     log = access_log(spark, root)
     agg = spark.sql("""
         SELECT grouping_id(response_code, ip, endpoint) AS gid, response_code, ip, endpoint,
-               count(*) AS cnt, sum(content_size) AS total, min(content_size) AS lo,
+               count(*) AS cnt, sum(CAST(content_size AS DECIMAL(20,0))) AS total, min(content_size) AS lo,
                max(content_size) AS hi
         FROM {log}
         GROUP BY GROUPING SETS ((), (response_code), (ip), (endpoint))
+        UNION ALL  -- grouping sets give no overall row when nothing parses; this one ranks behind it
+        SELECT 7, NULL, NULL, NULL, 0, NULL, NULL, NULL
     """, log=log)
     # grouping_id bits are (response_code, ip, endpoint), 1 = rolled up.
     overall, by_code, by_ip, by_endpoint = 7, 3, 5, 6
@@ -142,7 +149,7 @@ def access_report(spark: SparkSession, root: str, codes: int = 5, min_hits: int
     # One ordering serves every section: endpoints by count descending, then
     # codes (three digits, zero-padded so text order is numeric order),
     # clients and endpoints by their text.
-    first_key = F.when(gid == by_endpoint, -F.col("cnt")).otherwise(F.lit(0))
+    first_key = F.when(gid.isin(by_endpoint, overall), -F.col("cnt")).otherwise(F.lit(0))
     second_key = F.coalesce(F.lpad(F.col("response_code").cast("string"), 3, "0"), F.col("ip"), F.col("endpoint"))
     window = Window.partitionBy("gid").orderBy(first_key, second_key)
     ranked = (
@@ -174,7 +181,7 @@ def access_report(spark: SparkSession, root: str, codes: int = 5, min_hits: int
 ACCESS_REPORT_SQL_STATEMENTS = {
     "content_size": """
         SELECT 'content_size' AS section, item, value FROM (
-          SELECT CASE WHEN count(*) > 0 THEN sum(content_size) div count(*) END AS avg,
+          SELECT CASE WHEN count(*) > 0 THEN sum(CAST(content_size AS DECIMAL(20,0))) div count(*) END AS avg,
                  min(content_size) AS min, max(content_size) AS max FROM access_log)
         LATERAL VIEW stack(3, 'avg', avg, 'min', min, 'max', max) s AS item, value""",
     "response_code": """
@@ -197,7 +204,8 @@ def access_report_sql(spark: SparkSession, root: str) -> DataFrame:
     smallest first; the ten most requested endpoints.  Each section is one SQL
     statement; the small result is materialized before the cache is released.
     """
-    with sql_view(access_log(spark, root), "access_log", cache=True) as session:
+    columns = ["ip", "response_code", "endpoint", "content_size"]
+    with sql_view(access_log(spark, root).select(columns), "access_log", cache=True) as session:
         sections = [session.sql(sql) for sql in ACCESS_REPORT_SQL_STATEMENTS.values()]
         report = sections[0]
         for section in sections[1:]:

@@ -61,15 +61,16 @@ def word_count_compacted(spark: SparkSession, root: str, files: int = 2,
 
 def word_count_jdbc_export(spark: SparkSession, root: str, url: str, table: str = "tb_wordcount",
                            properties: dict[str, str] | None = None,
-                           connections: int = 2) -> DataFrame:
+                           connections: int = 2, word_type: str = "CLOB") -> DataFrame:
     """Append the word counts to a JDBC table through at most ``connections`` connections.
 
-    Returns the counts that were appended.  Connection settings and
+    ``word_type`` is the database's type for text of any length.  Returns the
+    counts that were appended.  Connection settings and
     credentials come from the caller.
     """
     counts = materialize(word_count(spark, root))
     write_jdbc(counts, url, table, properties, connections,
-               column_types="word VARCHAR(4000), cnt BIGINT")
+               column_types=f"word {word_type}, cnt BIGINT")
     return counts
 
 

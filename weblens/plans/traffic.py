@@ -134,7 +134,7 @@ def daily_traffic(spark: SparkSession, root: str, out_path: str | None = None) -
 def tuple_text_export(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Save the daily traffic rows as tuple text in a new folder and read the lines back."""
     path = out_path or fresh_path(spark, "tuple-text")
-    _export(ops.daily_traffic(track_log(spark, root)), path)
+    write_text(ops.daily_traffic(track_log(spark, root)), path, format_tuple(*TRAFFIC_LINE))
     return scan_text(spark, path)
 
 

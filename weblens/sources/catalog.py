@@ -6,9 +6,9 @@ Two ways to register:
   laid out in ``key=value`` partition folders; nothing is copied, and the
   partitions are discovered from the folder names.
 - :func:`register_partitioned_table` writes a DataFrame as a partitioned copy
-  first, for inputs that are not laid out that way.  The copy records a
-  fingerprint of its source files, so registering the same unchanged source
-  again reuses it instead of copying again.
+  first, for inputs that are not laid out that way.
+
+:func:`source_fingerprint` tells whether the files behind a DataFrame changed.
 """
 
 from __future__ import annotations
@@ -18,42 +18,15 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weblens.session import shared_dir
 
-SOURCE_PROPERTY = "weblens.source"
-
-
-def _drop_replaceable(spark: SparkSession, name: str) -> None:
-    """Drop ``name`` if it is a view or an external table; refuse to drop a managed table."""
-    if not spark.catalog.tableExists(name):
-        return
-    table = spark.catalog.getTable(name)
-    if table.tableType == "MANAGED":
-        raise RuntimeError(f"{name} is a managed table; refusing to replace it")
-    if table.tableType == "TEMPORARY":
-        spark.catalog.dropTempView(name)
-    else:
-        spark.sql(f"DROP TABLE `{name}`")
-
-
-def _table_property(spark: SparkSession, name: str, key: str) -> str | None:
-    if not spark.catalog.tableExists(name) or spark.catalog.getTable(name).tableType != "EXTERNAL":
-        return None
-    rows = spark.sql(f"SHOW TBLPROPERTIES `{name}`").collect()
-    return {r["key"]: r["value"] for r in rows}.get(key)
-
-
-def source_fingerprint(df: DataFrame) -> str | None:
-    """A digest of the plan of ``df`` and the files behind it, or None when it reads no files.
-
-    Data files are never rewritten in place, so equal digests mean equal rows.
-    """
-    files = sorted(df.inputFiles())
-    if not files:
-        return None
-    text = "\n".join([str(df.semanticHash()), *files])
-    return hashlib.sha256(text.encode()).hexdigest()
+def source_fingerprint(df: DataFrame) -> str:
+    """A digest of the plan of ``df`` and the path, size and modification time of the files behind it."""
+    files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    total = files.agg(F.count("*"), F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)"))).first()
+    return hashlib.sha256(f"{df.semanticHash()} {total[0]} {total[1]}".encode()).hexdigest()[:32]
 
 
 def register_external_table(spark: SparkSession, name: str, location: str, schema: str,
@@ -63,34 +36,21 @@ def register_external_table(spark: SparkSession, name: str, location: str, schem
     Column types come from ``schema``, so partition values such as ``08``
     stay text when declared as STRING.
     """
-    _drop_replaceable(spark, name)
-    spark.sql(f"CREATE TABLE `{name}` ({schema}) USING {file_format} "
+    spark.sql(f"CREATE TABLE {name} ({schema}) USING {file_format} "
               f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{location}'")
-    spark.sql(f"ALTER TABLE `{name}` RECOVER PARTITIONS")
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
 def register_partitioned_table(df: DataFrame, name: str, location: str,
-                               partition_by: Sequence[str] = ("ds", "hour"),
-                               file_format: str = "parquet") -> bool:
+                               partition_by: Sequence[str] = ("ds", "hour"), file_format: str = "parquet") -> None:
     """Write ``df`` partitioned to a new folder and register it as external table ``name``.
 
-    Partition columns keep their DataFrame types in the catalog.  When ``name``
-    already holds a copy of the same source files, it is kept and nothing is
-    written; the return value tells whether a copy was written.  An existing
-    external table of that name is otherwise replaced (its files are left
-    alone); a managed table is never replaced.
+    Partition columns keep their DataFrame types in the catalog.  A partition
+    too large for one task is written by several.  The table must not exist.
     """
-    spark = df.sparkSession
-    fingerprint = source_fingerprint(df)
-    if fingerprint is not None and _table_property(spark, name, SOURCE_PROPERTY) == fingerprint:
-        return False
-    _drop_replaceable(spark, name)
-    (df.repartition(*partition_by)
+    (df.hint("rebalance", *partition_by)
      .write.format(file_format).partitionBy(*partition_by)
      .option("path", location).mode("errorifexists").saveAsTable(name))
-    if fingerprint is not None:
-        spark.sql(f"ALTER TABLE `{name}` SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{fingerprint}')")
-    return True
 
 
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
