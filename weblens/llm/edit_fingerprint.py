@@ -21,19 +21,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 SAMPLES = 256
-PERIOD = 1 << 12  # steps after which the coins repeat
+PERIOD = 256  # steps after which the coins repeat, so that a place among them is one byte
 PIECE = 1 << 20  # characters walked over at once
 BUCKETS = 10_000
 
 
 def _coins() -> list[bytes]:
-    """For each of 256 classes of characters and each step, how many steps the walk stays."""
+    """For each of 256 classes of characters and each place among the coins, the place after the next move."""
     moves = np.random.default_rng(1).random((256, PERIOD)) < 0.5
-    stay = np.full((256, PERIOD), 255, dtype=np.int64)
-    for row, coins in zip(stay, moves):
-        next_move = np.flatnonzero(np.tile(coins, 2))
-        row[:] = next_move[np.searchsorted(next_move, np.arange(PERIOD))] - np.arange(PERIOD) + 1
-    return [np.minimum(row, 255).astype(np.uint8).tobytes() for row in stay]
+    after = []
+    for coins in moves:
+        move = np.flatnonzero(np.tile(coins, 2))
+        after.append(((move[np.searchsorted(move, np.arange(PERIOD))] + 1) % PERIOD).astype(np.uint8).tobytes())
+    return after
 
 
 def _sample_steps() -> np.ndarray:
@@ -49,7 +49,7 @@ def _sample_steps() -> np.ndarray:
     return steps.astype(np.int64)
 
 
-_STAY, _STEPS = _coins(), _sample_steps()
+_AFTER, _STEPS = _coins(), _sample_steps()
 
 
 def fingerprint_of(text: str) -> str:
@@ -60,11 +60,14 @@ def fingerprint_of(text: str) -> str:
     steps = _STEPS[np.arange(SAMPLES), which]
     order = np.argsort(steps)
     wanted, written = steps[order], np.zeros(SAMPLES, dtype=np.uint64)
-    step, stay, mask = 0, _STAY, PERIOD - 1
+    step, place, after = 0, 0, _AFTER
     for begin in range(0, len(text), PIECE):
         codes = np.frombuffer(text[begin:begin + PIECE].encode("utf-32-le"), dtype="<u4")
-        first = step
-        ends = [step := step + stay[c][step & mask] for c in (codes & 255).astype(np.uint8).tobytes()]
+        first, entered = step, place
+        places = bytes([place := after[c][place] for c in codes.astype(np.uint8).tobytes()])
+        stays = np.diff(np.frombuffer(places, dtype=np.uint8), prepend=np.uint8(entered))
+        ends = first + np.cumsum(stays, dtype=np.int64)
+        step = int(ends[-1])
         inside = slice(np.searchsorted(wanted, first), np.searchsorted(wanted, step))
         written[inside] = codes[np.searchsorted(ends, wanted[inside], side="right")] + np.uint64(1)
     mixed = (written * np.uint64(0x9E3779B97F4A7C15)) ^ (wanted.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
