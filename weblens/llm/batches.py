@@ -1,7 +1,7 @@
 """Arrow batches of documents inside Spark tasks.
 
 Spark hands a task its rows in batches of thousands of documents.  The
-operators cut these into slices of a few megabytes of text, so that the NumPy
+operators cut these into slices of a megabyte of text, so that the NumPy
 arrays they build stay small however long the documents are; only a single
 document that is itself longer makes a larger slice.
 """
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",

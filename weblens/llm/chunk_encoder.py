@@ -39,7 +39,7 @@ class ChunkTable:
     ``limit`` chunks, which bounds its memory and changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 1_200_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 800_000):
         self._encode, self._limit = encode, limit
         self._clear()
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from weblens.llm.batches import map_documents, texts_of
 
 HASH_BITS = 18
-SAMPLE_ROWS = 12_000  # graded texts that a model is fitted on, at most
+SAMPLE_ROWS = 8_000  # graded texts that a model is fitted on, at most
 FEATURES = 4096  # hashed features kept, those most related to the grade
 STYLES = 1 << 10  # hash values set apart for marks of style
 COMMON = 0.1  # words in a larger share of the texts say nothing about them
@@ -128,7 +128,7 @@ def top_probability(model: GradeModel):
     """A function for columns of texts: the chance that a text deserves the highest grade; null counts as empty."""
     @F.arrow_udf("double")
     def probability(texts: pa.Array) -> pa.Array:
-        return pa.array([float(model.reaches(t or "")[-1]) for t in texts.to_pylist()], pa.float64())
+        return pa.array([float(model.reaches(t.as_py() or "")[-1]) for t in texts], pa.float64())
 
     return probability
 

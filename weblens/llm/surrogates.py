@@ -17,9 +17,9 @@ from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from weblens.llm.batches import map_documents, texts_of
+from weblens.llm.batches import text_slices
 
 # Letters that may stand for each other, by script.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àâäáéèêëíìîïóòôöúùûü", "аеиоуыэюя",
@@ -159,13 +159,15 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     Other columns stay, except a column ``n_replaced``, which is overwritten.
     A null text stays null; a text without personal data stays as it is.
     """
-    out = pa.struct([("text", pa.string()), ("n_replaced", pa.int64())])
-
-    @F.arrow_udf("text STRING, n_replaced BIGINT")
-    def replaced(texts: pa.Array) -> pa.Array:
-        rows = [replace_entities(t, secret) if t else (t, 0) for t in texts.to_pylist()]
-        return pa.array([dict(zip(("text", "n_replaced"), r)) for r in rows], out)
-
-    columns = [F.col("_replaced.text").alias("text") if c == "text" else F.col(f"`{c}`")
-               for c in docs.columns if c not in ("n_replaced", "_replaced")]
-    return docs.withColumn("_replaced", replaced("text")).select(*columns, F.col("_replaced.n_replaced").alias("n_replaced"))
+    columns = [c for c in docs.columns if c != "n_replaced"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            texts, numbers = zip(*[replace_entities(t, secret) if t else (t, 0)
+                                   for t in batch.column("text").to_pylist()])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in columns]
+                + [pa.array(numbers, pa.int64())], names=[*columns, "n_replaced"])
+
+    rest = docs.drop("n_replaced")
+    return rest.mapInArrow(run, StructType(rest.schema.fields).add("n_replaced", "long"))
