@@ -191,5 +191,5 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                  pa.array(words.counts), pa.array(words.counts - left)],
                 names=[*columns, "kept", "n_words", "n_removed"])
 
-    schema = StructType(texts.schema.fields).add("kept", "string").add("n_words", "long").add("n_removed", "long")
+    schema = StructType([*texts.schema.fields]).add("kept", "string").add("n_words", "long").add("n_removed", "long")
     return texts.join(repeats, "doc_id", "left").mapInArrow(keep, schema)

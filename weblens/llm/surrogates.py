@@ -170,4 +170,4 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
                 + [pa.array(numbers, pa.int64())], names=[*columns, "n_replaced"])
 
     rest = docs.drop("n_replaced")
-    return rest.mapInArrow(run, StructType(rest.schema.fields).add("n_replaced", "long"))
+    return rest.mapInArrow(run, StructType([*rest.schema.fields]).add("n_replaced", "long"))
