@@ -8,7 +8,7 @@ import os
 
 from tests.conftest import duck_views, table_dir
 from tests.helpers import bag
-from weblens.plans import access, cells, pageviews, scores, staff, tables, text, traffic
+from weblens.plans import access, cells, pageviews, scores, staff, tables, text, traffic, visits
 
 CASES = [
     (access.parse_access_log, access.PARSED_ACCESS_LOG_SQL),
@@ -42,6 +42,11 @@ CASES = [
     (traffic.second_hop_rate, traffic.SECOND_HOP_RATE_SQL),
     (traffic.daily_top_urls, traffic.DAILY_TOP_URLS_SQL),
     (traffic.track_partition_scan, traffic.TRACK_PARTITION_SCAN_SQL),
+    (visits.landing_page_report, visits.LANDING_PAGE_REPORT_SQL),
+    (visits.visitor_retention, visits.VISITOR_RETENTION_SQL),
+    (visits.search_term_report, visits.SEARCH_TERM_REPORT_SQL),
+    (visits.client_peak_load, visits.CLIENT_PEAK_LOAD_SQL),
+    (visits.load_click_table, visits.LOAD_CLICK_TABLE_SQL),
     (tables.raw_row_counts, tables.RAW_ROW_COUNTS_SQL),
     (pageviews.parse_page_views, pageviews.PARSE_PAGE_VIEWS_SQL),
     (pageviews.top_sessions, pageviews.TOP_SESSIONS_SQL),

@@ -60,11 +60,16 @@ _ACCESS_PART_INDEX = {
 }
 
 TRACK_MIN_FIELDS = 21
-TRACK_URL, TRACK_GUID, TRACK_TIME = 1, 5, 17
+TRACK_URL, TRACK_REFERER, TRACK_GUID, TRACK_TIME = 1, 2, 5, 17
 DAY_LENGTH = 10
 
 PAGE_VIEW_FIELDS = ["track_time", "url", "session_id", "referer", "ip", "end_user_id", "city_id"]
 
+_LOCAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# English month abbreviations, and zone offsets of at most 18 hours.
+_ACCESS_TIME = (r"^[0-9]{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}(?::[0-9]{2}){3} "
+                r"[+-](?:(?:0[0-9]|1[0-7])[0-5][0-9]|1800)\z")
+
 _SCORE_TEXT = r"^[+-]?[0-9]+\z"
 
 
@@ -135,8 +140,20 @@ def access_day(date_time="date_time") -> Column:
     return F.date_format(F.try_to_date(F.substring_index(text, ":", 1), "dd/MMM/yyyy"), "yyyy-MM-dd")
 
 
+def access_second(date_time="date_time") -> Column:
+    """Seconds since 1970 of a log date-time, its zone offset included; NULL unless it is exactly a real time."""
+    text = F.col(date_time) if isinstance(date_time, str) else date_time
+    return F.when(text.rlike(_ACCESS_TIME), F.unix_seconds(F.try_to_timestamp(text, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))))
+
+
 # ----------------------------------------------------------------- click log
 
+def local_time(text) -> Column:
+    """A ``yyyy-MM-dd HH:mm:ss`` text as a time without a zone; NULL unless it is exactly a real time."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.rlike(_LOCAL_TIME), text.try_cast("timestamp_ntz"))
+
+
 def track_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``fields`` (tab-split, trailing empty fields dropped) and ``n_fields``."""
     fields = split_fields(F.col(line_col), "\t")
@@ -164,14 +181,15 @@ def track_status(line_col: str = "line") -> Column:
 
 
 def parse_track_log(lines: DataFrame, line_col: str = "line", on_error: str = "drop",
-                    keep_time: bool = False) -> DataFrame:
+                    keep_time: bool = False, keep_referer: bool = False) -> DataFrame:
     """Turn click records into ``day, url, guid`` rows.
 
     A record is kept when it is not blank, has at least 21 fields once
     trailing empty fields are dropped, and its track time (field 17) has at
     least ten characters.  ``day`` is the first ten characters of the track
     time, not validated.  Other input columns (``ds``, ``hour``) are kept in
-    front.  With ``keep_time`` the full ``track_time`` is kept as well.
+    front.  With ``keep_time`` the full ``track_time`` is kept as well, with
+    ``keep_referer`` the ``referer``.
 
     Fields are cut out by position with byte scans; no array of all thirty
     fields is built.
@@ -183,6 +201,7 @@ def parse_track_log(lines: DataFrame, line_col: str = "line", on_error: str = "d
     )
     carried = [c for c in lines.columns if c != line_col]
     extra = [track_time.alias("track_time")] if keep_time else []
+    extra += [field_at(line_col, TRACK_REFERER).alias("referer")] if keep_referer else []
     return _keep(lines, ok, on_error, "click record").select(
         *carried,
         F.substring(track_time, 1, DAY_LENGTH).alias("day"),

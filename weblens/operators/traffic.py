@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblens.functions.columns import is_blank
+from weblens.operators.parsing import local_time
 from weblens.operators.ranking import top_k
 
 
@@ -179,10 +180,8 @@ def session_durations(views: DataFrame) -> DataFrame:
     """
     # Wall-clock times without a zone, so no session time zone or daylight
     # saving change can move them.
-    well_formed = F.col("track_time").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
-    ts = F.when(well_formed, F.col("track_time").try_cast("timestamp_ntz"))
     return (
-        views.select("session_id", ts.alias("ts"))
+        views.select("session_id", local_time("track_time").alias("ts"))
         .groupBy("session_id")
         .agg(F.count("*").alias("views"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
         .select(
