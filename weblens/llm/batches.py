@@ -1,7 +1,8 @@
 """Arrow batches of documents inside Spark tasks.
 
-Spark hands a task its rows in batches of thousands of documents.  The
-operators cut these into slices of a megabyte of text, so that the NumPy
+Spark hands a task its rows in batches, by default of ten thousand, which
+both sides hold several times over.  The operators lower that number, as
+documents are long rows, and cut the batches into slices of a megabyte of text, so that the NumPy
 arrays they build stay small however long the documents are; only a single
 document that is itself longer makes a larger slice.
 """
@@ -13,10 +14,18 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
+BATCH_ROWS = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Let the session hand at most :data:`BATCH_ROWS` rows to Python at a time; a smaller number stays."""
+    if not 0 < int(spark.conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_ROWS))
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
@@ -44,6 +53,7 @@ def map_documents(docs: DataFrame, columns: list[str],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return fn(text_slices(batches, columns[-1]))
 
+    limit_batches(docs.sparkSession)
     return docs.select(*[F.col(f"`{c}`") for c in columns]).mapInArrow(run, schema)
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weblens.llm.batches import map_documents, texts_of
+from weblens.llm.batches import limit_batches, map_documents, texts_of
 
 HASH_BITS = 18
 SAMPLE_ROWS = 8_000  # graded texts that a model is fitted on, at most
@@ -116,6 +116,7 @@ def fit_on_sample(docs: DataFrame, ratings: DataFrame, rows: int = SAMPLE_ROWS)
     At most ``rows`` of them are taken, those with the smallest hash of their
     ``doc_id``; null texts and null grades are left out.
     """
+    limit_batches(docs.sparkSession)
     rated = ratings.where("grade IS NOT NULL").select("doc_id", "grade")
     chosen = rated.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     # The sample has a fixed bound, so it can be sent to every executor.

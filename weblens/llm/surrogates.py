@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from weblens.llm.batches import text_slices
+from weblens.llm.batches import limit_batches, text_slices
 
 # Letters that may stand for each other, by script.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àâäáéèêëíìîïóòôöúùûü", "аеиоуыэюя",
@@ -169,5 +169,6 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
                 [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in columns]
                 + [pa.array(numbers, pa.int64())], names=[*columns, "n_replaced"])
 
+    limit_batches(docs.sparkSession)
     rest = docs.drop("n_replaced")
     return rest.mapInArrow(run, StructType([*rest.schema.fields]).add("n_replaced", "long"))
