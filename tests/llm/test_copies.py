@@ -41,8 +41,19 @@ def near_texts():
     return texts + [f"{prose(300 + i, 90)} {passage}" for i in range(12)]
 
 
-def test_groups_of_near_copies(spark):
-    texts = near_texts()
+def pairs_of_medium_length():
+    """Texts of 97 to 130 shingles, each with one similar text only: two distant words changed, or the end cut off."""
+    texts = []
+    for size in range(97, 131, 3):
+        edited, whole = (prose(seed + size, size + 4).split(" ") for seed in (4000, 5000))
+        texts += [" ".join(edited), " ".join(whole), " ".join(whole[:-(-3 * size // 4) + 4])]
+        edited[size // 3], edited[2 * size // 3] = "changed", "too"
+        texts.append(" ".join(edited))
+    return texts
+
+
+@pytest.mark.parametrize("texts", [near_texts(), pairs_of_medium_length()], ids=["families", "medium length"])
+def test_groups_of_near_copies(spark, texts):
     sets = {10 + 3 * i: shingles(t) for i, t in enumerate(texts)}
     links = [(a, b) for a in sets for b in sets if a < b and sets[a]
              and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]

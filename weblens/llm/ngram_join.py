@@ -35,15 +35,17 @@ SIGNATURES = 128
 def fewest_common(size: int, least: float = LEAST, signatures: int = SIGNATURES) -> int:
     """Signatures that a set of ``size`` n-grams shares with every similar set.
 
-    Exact for short documents.  For longer ones the number is that of common
-    n-grams among ``signatures`` drawn from at most ``size / least`` in both
-    sets, and falls seven standard deviations below its mean in one of 10**11
-    pairs.
+    Two similar sets share at least ``least * size`` n-grams, and all of these
+    are signatures if both sets are signed whole.  Of longer sets it is the
+    number of common n-grams among ``signatures`` drawn from at most ``size /
+    least``, which falls seven standard deviations below its mean in one of
+    10**11 pairs.  A set may have similar ones of both kinds, so the smaller
+    number holds.
     """
-    if size <= least * signatures:
-        return max(1, math.ceil(least * size - 1e-9))
-    left_out = 1 - signatures * least / size
-    return max(1, math.floor(signatures * least - 7 * math.sqrt(signatures * least * (1 - least) * left_out)))
+    whole = math.ceil(least * size - 1e-9)
+    left_out = max(0.0, 1 - signatures * least / size)
+    drawn = math.floor(signatures * least - 7 * math.sqrt(signatures * least * (1 - least) * left_out))
+    return max(1, min(whole, drawn))
 
 
 def ngram_sets(texts: pa.Array, size: int = WORDS) -> list[np.ndarray]:
