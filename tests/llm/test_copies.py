@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import documents, odd_texts, prose
+from weblens.llm import lattice_dedup
 from weblens.llm.components import connected_components
 from weblens.llm.edit_fingerprint import fingerprint, fingerprint_of, likeness, near_copies, spliced, with_next
 from weblens.llm.lattice_dedup import group_embeddings, lattice_roots, nearest_lattice_point
@@ -133,6 +134,22 @@ def test_embedding_groups(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
 
 
+def test_linked_pairs_in_a_crowded_cell(spark, monkeypatch):
+    """A large topic of vectors that are near each other, but linked in pairs only."""
+    monkeypatch.setattr(lattice_dedup, "BLOCK", 64)
+    draw = np.random.default_rng(5)
+    axes = np.linalg.qr(draw.standard_normal((512, 301)))[0].T
+    first = axes[0] + 0.25 * axes[1:]
+    vectors = np.vstack([first, first + 0.002 * draw.standard_normal(first.shape)])
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    linked = (unit @ unit.T >= 0.95) & ~np.eye(600, dtype=bool)
+    assert (linked.sum(axis=1) == 1).all()
+    rows = group_embeddings(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                                  "vec_id BIGINT, embedding ARRAY<DOUBLE>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in rows} == {
+        i: (1, i % 300, i < 300) for i in range(600)}
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, 9), (9, 9)]
     found = connected_components(spark.createDataFrame(links, "a BIGINT, b BIGINT")).collect()

@@ -3,8 +3,10 @@
 Each table turns a vector by a random projection and takes the two nearest points
 of the E8 lattice for two groups of eight coordinates as its cell; the cells
 across the nearest borders are probed too.  Vectors that meet in a cell are
-compared with a few of its members, and the cosine decides.  Within the groups
-found in this way, all links are counted exactly.
+first compared with a few of its members, and the cosine decides.  Where several
+groups still meet in a cell, its other members are compared with each other, so
+no two vectors of a cell stay apart that are linked.  Within the groups found in
+this way, all links are counted exactly.
 """
 
 from __future__ import annotations
@@ -102,19 +104,70 @@ def _cosine(a: str, b: str):
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
 
 
-def find_links(units: DataFrame, least: float = LEAST) -> DataFrame:
-    """Links ``a, b`` that connect the vectors of a group, one or a few per vector."""
-    cells = _cells(units)
-    orders = [F.col("vec_id"), F.xxhash64("vec_id"), F.xxhash64("cell", "vec_id")]
-    heads = (cells.groupBy("cell").agg(F.count("*").alias("number"), *[
-        F.min_by("vec_id", order).alias(f"head{i}") for i, order in enumerate(orders)]).where("number > 1")
-        .select("cell", F.explode(F.array_distinct(F.array(*[f"head{i}" for i in range(len(orders))]))).alias("b")))
-    pairs = cells.join(heads, "cell").where("vec_id != b").select(F.col("vec_id").alias("a"), "b").distinct()
+def _linked_with_heads(cells: DataFrame, heads: DataFrame, units: DataFrame, least: float) -> DataFrame:
+    """Links ``a, b`` of vectors with the heads of their cells."""
+    pairs = (cells.join(heads.select("cell", F.explode("heads").alias("b")), "cell").where("vec_id != b")
+             .select(F.col("vec_id").alias("a"), "b").distinct())
     left, right = (units.select(F.col("vec_id").alias(c), F.col("unit").alias(f"unit_{c}")) for c in "ab")
     return (pairs.join(left, "a").join(right, "b").where(F.size("unit_a") == F.size("unit_b"))
             .where(_cosine("unit_a", "unit_b") >= least).select("a", "b"))
 
 
+def joining_links(ids: np.ndarray, components: np.ndarray, units: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Links that join all components between which there is one, at most one fewer than components."""
+    names, label, sizes = np.unique(components, return_inverse=True, return_counts=True)
+    links = []
+    # Two vectors of different components are never both in the largest one.
+    asking = np.flatnonzero(label != np.argmax(sizes)) if len(names) > 1 else np.empty(0, dtype=np.int64)
+    for begin in range(0, len(asking), 256):
+        rows = asking[begin:begin + 256]
+        near = units[rows] @ units.T >= least
+        for i in np.flatnonzero((near & (label[rows][:, None] != label)).any(axis=1)):
+            row, others = rows[i], np.flatnonzero(near[i])
+            for other in others:
+                if label[other] != label[row]:
+                    links.append((int(ids[row]), int(ids[other])))
+                    label[label == label[other]] = label[row]
+    return links
+
+
+def _linked_across(cells: DataFrame, heads: DataFrame, components: DataFrame, units: DataFrame,
+                   least: float) -> DataFrame:
+    """Links ``a, b`` that join the components which meet in a cell, apart from those with its heads.
+
+    The members of a cell are dealt into blocks, and every two blocks are
+    compared, so a crowded cell is spread over many tasks.
+    """
+    others = (cells.join(heads.where("number > size(heads) + 1"), "cell").where(~F.array_contains("heads", F.col("vec_id")))
+              .join(components, F.col("vec_id") == F.col("node"), "left")
+              .select("cell", "vec_id", F.coalesce("component", "vec_id").alias("component")))
+    mixed = (others.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                        F.ceil(F.count("*") / BLOCK).alias("salts"))
+             .where("low < high").select("cell", "salts"))
+    salted = others.join(mixed, "cell").withColumn("salt", F.pmod(F.xxhash64("vec_id"), "salts"))
+    dealt = salted.withColumn("with", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("salts") - 1))).select(
+        "cell", F.least("salt", "with").alias("one"), F.greatest("salt", "with").alias("other"), "vec_id", "component")
+
+    def compare(table: pa.Table) -> pa.Table:
+        links = joining_links(np.asarray(table["vec_id"]), np.asarray(table["component"]),
+                              _matrix(table["unit"].combine_chunks()), least)
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return (dealt.join(units, "vec_id").withColumn("width", F.size("unit"))
+            .groupBy("cell", "one", "other", "width").applyInArrow(compare, "a BIGINT, b BIGINT"))
+
+
+def find_components(units: DataFrame, least: float = LEAST) -> DataFrame:
+    """The groups of linked vectors that meet in cells: ``node, component``."""
+    cells = stored(_cells(units), "cells")
+    orders = [F.col("vec_id"), F.xxhash64("vec_id"), F.xxhash64("cell", "vec_id")]
+    heads = stored(cells.groupBy("cell").agg(F.count("*").alias("number"), F.array_distinct(F.array(*[
+        F.min_by("vec_id", order) for order in orders])).alias("heads")).where("number > 1"), "heads")
+    links = stored(_linked_with_heads(cells, heads, units, least), "links")
+    across = stored(_linked_across(cells, heads, connected_components(links), units, least), "links")
+    return connected_components(links.union(across))
+
+
 def count_links(members: DataFrame, least: float = LEAST) -> DataFrame:
     """For ``vec_id, component, unit``, the number of vectors of the component linked with each: ``vec_id, n_links``.
 
@@ -170,7 +223,7 @@ def group_embeddings(embeddings: DataFrame, least: float = LEAST) -> DataFrame:
     linked with nothing, and so are vectors of different lengths.
     """
     units = unit_vectors(embeddings)
-    components = connected_components(find_links(units, least))
+    components = find_components(units, least)
     members = units.join(components, units.vec_id == components.node).select("vec_id", "component", "unit")
     counts = count_links(members, least).join(
         components.select(F.col("node").alias("vec_id"), "component"), "vec_id")
