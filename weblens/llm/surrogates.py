@@ -29,10 +29,28 @@ _CLASS = {c: a for a in ALPHABETS for c in a}
 EMAIL = re.compile(r"(?<![\w.+-])([\w+-][\w.+-]{0,63})@((?:[\w-]{1,63}\.)+[A-Za-z]{2,})")
 ADDRESS = re.compile(r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)")
 CARD = re.compile(r"(?<![\w.])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\w|\.\d)")
-PHONE = re.compile(r"(?<![\w.])(\+\d{1,3}[ .-]?)?(\(\d{2,4}\)[ .-]?\d{3,4}[ .-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4})(?!\w|\.\d)")
+_CODE = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+_MARKS = r"[ \u00a0\u202f.()/-]{0,3}"
+PHONE = re.compile(
+    r"(?<![\w.])(?:"
+    # With a country code; first the usual length, so that a number after it is no part of it.
+    rf"(?:\+|00)(?:(?:[17]|44)(?:{_MARKS}\d){{10}}|3[34](?:{_MARKS}\d){{9}})(?!\w|\.\d)"
+    rf"|\+(?:\d{{8,15}}|{_CODE}[ -]?(?:\(0\) ?)?\(?\d{{2,5}}\)?[ /-]\d{{5,8}}(?:-\d{{1,4}})?)(?!\w|\.\d)"
+    rf"|\+{_CODE}(?:{_MARKS}\d){{6,12}}|00{_CODE}(?:{_MARKS}\d){{9,12}}"
+    r"|\(\d{2,4}\)[ .-]?\d{3,4}[ .-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4}"
+    # With a leading zero: in pairs, after an area code, or without any space.
+    r"|0[1-9](?P<gap>[ \u00a0\u202f.-]?)\d\d(?:(?P=gap)\d\d){3}"
+    r"|\(?0[1-9]\d{1,4}\)?(?: ?/ ?|[ -])(?:\d{5,8}|\d{3,4}[ -]\d{3,5}(?:[ -]\d{2,4})?)|0[1-9]\d{8,10}"
+    # Nine digits; millions written in groups of three are none.
+    r"|[6-9]\d\d(?:[ -]\d\d){3}|[89]\d[ -]\d{3}(?:[ -]\d\d){2}|[67]\d\d[ -]\d{3}[ -](?!000)\d{3}"
+    r")(?!\w|\.\d)")
+PHONE_HEAD = re.compile(rf"(?:(?:\+|00){_CODE})?\D*0*")
 SOCIAL = re.compile(r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])")
-TITLED = re.compile(r"\b(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Mme|Monsieur|Madame|Señor|Señora|Г-н|Г-жа)\.? "
-                    r"([^\W\d_]+(?:[ -][^\W\d_]+)?)")
+_CAPITAL = f"[{''.join(filter(str.isupper, map(chr, range(0x530))))}]"
+_NAME = rf"(?:(?:von|van|der|den|de|del|la|las|los|du|di|da|zu|zur|le) )*(?:{_CAPITAL}['’])?{_CAPITAL}[^\W\d_]*(?:-{_CAPITAL}[^\W\d_]*)*"
+TITLED = re.compile(r"\b(?:(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Mme|Monsieur|Madame|Señor|Señora|Г-н|Г-жа)\.? )+"
+                    rf"((?:{_CAPITAL}\. ?)*{_NAME}(?: {_CAPITAL}\.)*(?: {_NAME}){{0,2}}|[^\W\d_]+)")
+LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def permute(number: int, size: int, key: bytes) -> int:
@@ -115,20 +133,40 @@ def new_card(match: re.Match, key: bytes) -> str:
 
 
 def new_phone(match: re.Match, key: bytes) -> str:
-    """Another number in the same country and notation."""
-    return (match[1] or "") + new_digits(match[2], key)
+    """Another number in the same country and notation, the same for all notations of a number."""
+    head = PHONE_HEAD.match(match[0]).end()
+    old = "".join(c for c in match[0][head:] if c.isdigit())
+    if not old or int(old[0]) == 0:
+        return match[0][:head] + new_digits(match[0][head:], key)
+    low = 10 ** (len(old) - 1)  # the first digit is never 0
+    digits = iter(str(low + permute(int(old) - low, 9 * low, key)))
+    return match[0][:head] + "".join(next(digits) if c.isdigit() else c for c in match[0][head:])
+
+
+def new_part(match: re.Match, key: bytes) -> str:
+    """Another part of a name with the same last letter."""
+    return reshape(match[0], key, lambda i: i == len(match[0]) - 1)
 
 
 def new_name(match: re.Match, key: bytes) -> str:
-    """The same title with another name; each part keeps its last letter."""
-    parts = [reshape(p, key, lambda i, p=p: i == len(p) - 1) for p in re.split(r"([ -])", match[1])]
-    return match[0][:match.start(1) - match.start()] + "".join(parts)
+    """The same title with another name; small words between its parts stay."""
+    small = match[1] != match[1].lower()
+    return match[0][:match.start(1) - match.start()] + LETTERS.sub(
+        lambda m: m[0] if small and m[0][0].islower() else new_part(m, key), match[1])
+
+
+def mentions(text: str, titled: list[re.Match]) -> Iterator[re.Match]:
+    """Where parts of the names found after a title stand in the text, with or without a title."""
+    parts = {p for m in titled for p in LETTERS.findall(m[1]) if len(p) > 1 and p[0].isupper()}
+    if not parts:
+        return iter(())
+    return (m for m in LETTERS.finditer(text) if m[0] in parts)
 
 
 RULES = (("email", EMAIL, new_email), ("address", ADDRESS, new_address), ("card", CARD, new_card),
          ("phone", PHONE, new_phone), ("social", SOCIAL, lambda m, key: new_digits(m[0], key)),
          ("name", TITLED, new_name))
-_MAY_HOLD = re.compile(r"@|\d{3}|\d\.\d")
+_MAY_HOLD = re.compile(r"@|\d\d\D?\d|\d\.\d")
 
 
 @lru_cache(maxsize=16)
@@ -143,6 +181,8 @@ def replace_entities(text: str, secret: str) -> tuple[str, int]:
     for kind, pattern, new in RULES:
         if not (plain and kind != "name"):
             found += [(m.start(), m.end(), new, m, kind) for m in pattern.finditer(text)]
+    found += [(m.start(), m.end(), new_part, m, "name")
+              for m in mentions(text, [f[3] for f in found if f[4] == "name"])]
     parts, at = [], 0
     for start, end, new, match, kind in sorted(found, key=lambda f: (f[0], -f[1])):
         if start >= at:
