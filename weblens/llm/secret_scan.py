@@ -28,8 +28,13 @@ ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 HEX_KEY = re.compile(r"30[0-9A-Fa-f]{62,}")
-# Base64 of a nested key starts with M, that of a key in SSH form with b3Blb; either may run over several lines.
-BASE64_KEY = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-Za-z]|b3Blb)[A-Za-z0-9+/]{30,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+# Base64 of a nested key starts with M, that of a key in SSH form with b3Blb; either may run over several lines,
+# which may be indented, or joined by line breaks written as a backslash and a letter.
+_BREAK = r"(?:\r?\n|(?:\\+r)?\\+n)[ \t]*"
+LINE_BREAK = re.compile(_BREAK)
+BASE64_KEY = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\n))(?:M[A-Za-z]|b3Blb)[A-Za-z0-9+/]{30,}"
+                        rf"(?:{_BREAK}[A-Za-z0-9+/]+)*={{0,2}}")
+SSH_MAGIC = b"openssh-key-v1\0"
 SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
 
@@ -75,15 +80,45 @@ def is_private_key(data: bytes | None) -> bool:
 
 def is_ssh_key(data: bytes | None) -> bool:
     """Whether bytes are a private key in SSH form: a magic text, then strings led by their lengths."""
-    magic = b"openssh-key-v1\0"
-    if not data or not data.startswith(magic):
+    if not data or not data.startswith(SSH_MAGIC):
         return False
-    at = len(magic)
+    at = len(SSH_MAGIC)
     for _ in range(3):  # cipher, key derivation, its options
         at += 4 + int.from_bytes(data[at:at + 4], "big")
     return at + 4 <= len(data) and int.from_bytes(data[at:at + 4], "big") >= 1
 
 
+def _claimed(data: bytes) -> int | None:
+    """The length of the nested or SSH key at the start of ``data`` by its own lengths, or None if there is none."""
+    if data.startswith(SSH_MAGIC):
+        at, strings = len(SSH_MAGIC), 3  # cipher, key derivation, its options
+        while strings and at < len(data):
+            at, strings = at + 4 + int.from_bytes(data[at:at + 4], "big"), strings - 1
+        strings, at = int.from_bytes(data[at:at + 4], "big") + 1, at + 4  # public keys, and the private part
+        while strings and at < len(data):
+            at, strings = at + 4 + int.from_bytes(data[at:at + 4], "big"), strings - 1
+        return at
+    size = max(0, data[1] - 128)
+    if data[0] != 0x30 or size > 4 or data[2 + size] not in (0x02, 0x30):
+        return None
+    return 2 + size + (int.from_bytes(data[2:2 + size], "big") if size else data[1])
+
+
+def _own_lines(encoded: str) -> str:
+    """An encoded key without lines after its end, such as the next entry of a file."""
+    plain = LINE_BREAK.sub("", encoded).rstrip("=")
+    length = _claimed(base64.b64decode(plain[:len(plain) // 4 * 4]))
+    if length is None:
+        return encoded
+    left, start = -(-4 * length // 3), 0
+    for line_break in LINE_BREAK.finditer(encoded):
+        left -= line_break.start() - start
+        if left <= 0:
+            return encoded[:line_break.start()]
+        start = line_break.end()
+    return encoded
+
+
 def is_signed_token(text: str) -> bool:
     """Whether three dotted parts are a header that names an algorithm, claims and a signature."""
     header, claims, signature = text.split(".")
@@ -106,10 +141,12 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     for match in HEX_KEY.finditer(text):
         if len(match[0]) % 2 == 0 and is_private_key(bytes.fromhex(match[0])):
             found.append(("private_key", *match.span()))
-    for match in BASE64_KEY.finditer(text):
-        data = _decoded(match[0])
+    at = 0
+    while match := BASE64_KEY.search(text, at):
+        encoded = _own_lines(match[0])
+        data, at = _decoded(LINE_BREAK.sub("", encoded)), match.start() + len(encoded)
         if is_private_key(data) or is_ssh_key(data):
-            found.append(("private_key" if data[0] == 0x30 else "ssh_key", *match.span()))
+            found.append(("private_key" if data[0] == 0x30 else "ssh_key", match.start(), at))
     if "eyJ" in text:
         found += [("signed_token", *m.span()) for m in SIGNED_TOKEN.finditer(text) if is_signed_token(m[0])]
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
