@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import documents, odd_texts, prose
-from weblens.llm import lattice_dedup
+from weblens.llm import edit_fingerprint, lattice_dedup
 from weblens.llm.components import connected_components
 from weblens.llm.edit_fingerprint import fingerprint, fingerprint_of, likeness, near_copies, spliced, with_next
 from weblens.llm.lattice_dedup import group_embeddings, lattice_roots, nearest_lattice_point
@@ -94,6 +94,20 @@ def test_fingerprints_follow_edits(spark):
     assert found == {(2, 1), (4, 1)}
 
 
+@pytest.mark.parametrize("block", [1, 1024])
+def test_near_copies_that_meet_beside_a_stranger(spark, monkeypatch, block):
+    """The stranger has the smallest id and agrees with both copies on their only common band."""
+    monkeypatch.setattr(edit_fingerprint, "BLOCK", block)
+    draw = np.random.default_rng(6)
+    one, stranger = draw.integers(0, 16, (2, 256))
+    other = one.copy()
+    other[8::8] = (other[8::8] + 1) % 16
+    stranger[:8] = one[:8]
+    rows = [(i, "".join(f"{d:x}" for d in digits)) for i, digits in enumerate((stranger, one, other))]
+    found = near_copies(spark.createDataFrame(rows, "doc_id BIGINT, fingerprint STRING")).collect()
+    assert [(r.doc_id, r.near_id) for r in found] == [(2, 1)]
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 2500])
 def test_next_document(spark, count):
     texts = [f"text {i}" for i in range(count)]

@@ -15,15 +15,20 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
+from weblens.llm.components import stored
+from weblens.llm.lattice_dedup import joining_links
+
 SAMPLES = 256
 PERIOD = 256  # steps after which the coins repeat, so that a place among them is one byte
 PIECE = 1 << 20  # characters walked over at once
 BUCKETS = 10_000
+BLOCK = 1024  # fingerprints compared with as many others at once
 
 
 def _coins() -> list[bytes]:
@@ -124,19 +129,48 @@ def spliced(text: Column, following: Column) -> Column:
                     F.substring(following, F.lit(1), half))
 
 
+def _alike(pairs: DataFrame, prints: DataFrame, least: float) -> DataFrame:
+    """Those of the pairs ``doc_id, near_id`` whose fingerprints are similar enough, with their likeness."""
+    near_prints = prints.select(F.col("doc_id").alias("near_id"), F.col("fingerprint").alias("near_fingerprint"))
+    return (pairs.join(prints.select("doc_id", "fingerprint"), "doc_id").join(near_prints, "near_id")
+            .select("doc_id", "near_id", likeness("fingerprint", "near_fingerprint").alias("likeness"))
+            .where(F.col("likeness") >= least))
+
+
 def near_copies(prints: DataFrame, least: float = 0.75, band: int = 8) -> DataFrame:
     """Link documents with similar fingerprints: ``doc_id, near_id, likeness``.
 
     ``prints`` has ``doc_id`` and ``fingerprint``.  The fingerprint is cut into
     bands of ``band`` samples; of the documents that agree on a band, each is
-    compared with the one of smallest ``doc_id``, so a group of copies gives
-    as many candidates as it has members.
+    first compared with the one of smallest ``doc_id``.  Those that are not
+    like it are then compared with all others there, in blocks of bounded size.
+    Similar documents that agree on a band are linked directly or through
+    others, so a group of copies gives few links for each member.
     """
     bands = prints.select("doc_id", F.posexplode(F.array(*[
         F.substring("fingerprint", i + 1, band) for i in range(0, SAMPLES, band)])).alias("band", "part"))
-    heads = bands.groupBy("band", "part").agg(F.min("doc_id").alias("near_id"))
-    pairs = bands.join(heads, ["band", "part"]).where("near_id < doc_id").select("doc_id", "near_id").distinct()
-    heads_prints = prints.select(F.col("doc_id").alias("near_id"), F.col("fingerprint").alias("near_fingerprint"))
-    return (pairs.join(prints.select("doc_id", "fingerprint"), "doc_id").join(heads_prints, "near_id")
-            .select("doc_id", "near_id", likeness("fingerprint", "near_fingerprint").alias("likeness"))
-            .where(F.col("likeness") >= least))
+    met = bands.join(bands.groupBy("band", "part").agg(F.min("doc_id").alias("near_id")), ["band", "part"])
+    first = stored(_alike(met.where("near_id < doc_id").select("doc_id", "near_id").distinct(), prints, least), "links")
+
+    linked = first.select("doc_id", "near_id", F.lit(True).alias("linked"))
+    members = met.join(linked, ["doc_id", "near_id"], "left").select(
+        "band", "part", "doc_id", F.when(F.col("linked"), F.col("near_id")).otherwise(F.col("doc_id")).alias("component"))
+    mixed = (members.groupBy("band", "part").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                                 F.count("*").alias("number"))
+             .where("low < high AND number > 2").select("band", "part", F.ceil(F.col("number") / BLOCK).alias("salts")))
+    dealt = (members.join(mixed, ["band", "part"]).withColumn("salt", F.pmod(F.xxhash64("doc_id"), "salts"))
+             .withColumn("with", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("salts") - 1)))
+             .withColumn("one", F.least("salt", "with")).withColumn("other", F.greatest("salt", "with")))
+    equal = SAMPLES * (15 * least + 1) / 16 - 1e-6  # samples that similar fingerprints have in common
+
+    def compare(table: pa.Table) -> pa.Table:
+        digits = np.frombuffer("".join(table["fingerprint"].to_pylist()).encode(), dtype=np.uint8).reshape(-1, SAMPLES, 1)
+        marks = (digits == np.frombuffer(b"0123456789abcdef", dtype=np.uint8)).reshape(len(digits), -1).astype(np.float32)
+        links = joining_links(np.asarray(table["doc_id"]), np.asarray(table["component"]), marks, equal)
+        return pa.table({"doc_id": pa.array([max(link) for link in links], pa.int64()),
+                         "near_id": pa.array([min(link) for link in links], pa.int64())})
+
+    rest = (dealt.select("band", "part", "one", "other", "doc_id", "component")
+            .join(prints.select("doc_id", "fingerprint"), "doc_id").groupBy("band", "part", "one", "other")
+            .applyInArrow(compare, "doc_id BIGINT, near_id BIGINT").distinct())
+    return first.union(_alike(rest, prints, least)).distinct()
