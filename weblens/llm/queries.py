@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weblens.llm import quality
+from weblens.llm.context_tree import score_documents
 from weblens.llm.edit_fingerprint import fingerprint, likeness, spliced, with_next
 from weblens.llm.lattice_dedup import group_embeddings
 from weblens.llm.merge_tree import encode_documents
@@ -111,3 +112,8 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
     """Group the embeddings whose cosine is 0.95 or more."""
     return group_embeddings(read_table(spark, root, "embeddings"))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score every text by what six sevenths of the documents teach."""
+    return score_documents(read_table(spark, root, "documents"), F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
