@@ -148,6 +148,22 @@ def test_embedding_groups(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
 
 
+@pytest.mark.parametrize("width", [16, 64, 768])
+def test_pairs_just_above_the_threshold_are_found(spark, width):
+    """Pairs of cosine 0.951 among strangers, in vectors of any length; each row of a repeated id gets its result."""
+    draw = np.random.default_rng(width)
+    first, turn = draw.standard_normal((2, 150, width))
+    first /= np.linalg.norm(first, axis=1)[:, None]
+    turn -= (turn * first).sum(axis=1)[:, None] * first
+    second = 0.951 * first + np.sqrt(1 - 0.951 ** 2) * turn / np.linalg.norm(turn, axis=1)[:, None]
+    unit = np.vstack([first, second])
+    linked = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    rows = [(i, v.tolist()) for i, v in enumerate(unit)]
+    found = group_embeddings(spark.createDataFrame(rows + rows[:1], "vec_id BIGINT, embedding ARRAY<DOUBLE>")).collect()
+    assert len(found) == 301 and len({tuple(r) for r in found}) == 300
+    assert sum(r.n_links for r in set(found)) >= 0.97 * linked.sum()
+
+
 def test_linked_pairs_in_a_crowded_cell(spark, monkeypatch):
     """A large topic of vectors that are near each other, but linked in pairs only."""
     monkeypatch.setattr(lattice_dedup, "BLOCK", 64)

@@ -59,9 +59,10 @@ def tree_scores(learned, texts):
     return [sum(math.log10(chance(*d)) for d in decisions(t)) for t in texts]
 
 
-@pytest.mark.parametrize("size", [8 << 20, 300])
+@pytest.mark.parametrize("size", [8 << 20, 3000])
 def test_scores_equal_brute_force(spark, monkeypatch, size):
     monkeypatch.setattr(context_tree, "SLICE_BYTES", size)
+    monkeypatch.setattr(context_tree, "PIECE_BYTES", size // 3)
     texts = [t if t is None else t[:1500] for t in odd_texts()]
     docs = documents(spark, texts).withColumn("slice", F.lit(1)).withColumn("keys", F.lit("x"))
     held = {10 + 3 * i: i % 4 == 1 for i in range(len(texts))}

@@ -39,7 +39,7 @@ class ChunkTable:
     ``limit`` chunks, which bounds its memory and changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 800_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 1_200_000):
         self._encode, self._limit = encode, limit
         self._clear()
 
@@ -75,6 +75,8 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # Every chunk is encoded once, so the tokenizer's own cache of words would only cost time.
+        self._tokenizer.model._resize_cache(0)
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
         self._opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self._opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
@@ -88,7 +90,7 @@ class TextEncoder:
         return ids, np.diff(starts, append=len(ids))
 
     def _encode_text(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each text."""

@@ -10,16 +10,19 @@ The counts grow with the corpus and are never held in one place.  Texts are cut
 into slices of some megabytes.  A slice lists its different strings of context
 and next byte once, these strings are counted and scored in buckets over all
 slices, and every slice gets the scores of its own strings back.  Words are
-counted in the same way, for a plain unigram score to compare with.
+counted in the same way, for a plain unigram score to compare with.  What
+travels between tasks is compressed here, as it is about as long as the texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,11 +30,11 @@ from pyspark.sql import functions as F
 from weblens.llm.batches import limit_batches, texts_of
 from weblens.llm.components import stored
 from weblens.llm.word_keys import mix, words_of
-from weblens.session import fresh_path
 
 DEPTH = 5  # bytes of context; with the next byte they fit in 48 bits
 TOP = 2  # contexts up to this length are few enough for one task
 SLICE_BYTES = 8 << 20
+PIECE_BYTES = 1 << 20  # NumPy arrays are built for this much text at a time
 SLICES_A_BUCKET = 16
 
 _LOG2 = np.log(2)
@@ -41,6 +44,7 @@ _END_OF_TEXT = np.uint64(0)  # stands for the end among the keys of words
 _SLICE = "slice BIGINT, doc_ids ARRAY<BIGINT>, held_out ARRAY<BOOLEAN>, texts BINARY"
 _REQUEST = "slice BIGINT, kind INT, bucket BIGINT, keys BINARY, counts BINARY"
 _ANSWER = "slice BIGINT, kind INT, bucket BIGINT, answers BINARY"
+_COUNTED = _ANSWER + ", tokens BIGINT, different BIGINT"
 _SCORES = ("doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT, "
            "base_score DOUBLE, score DOUBLE, bits_per_byte DOUBLE")
 
@@ -172,6 +176,25 @@ def log_probabilities(strings: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------- slices of documents
 
+def _pack(values: np.ndarray) -> bytes:
+    """Compress numbers; those of like size and order take little room."""
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T), 1)
+
+
+def _unpack(data: bytes, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
+
+
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Compress ascending keys by their distances."""
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpack_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data, np.uint64), dtype=np.uint64)
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Gather texts with A-Z in lower case and single spaces between words, each closed by a line feed."""
     number = TaskContext.get().partitionId() << 32
@@ -180,7 +203,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def row() -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
             [pa.array([number]), pa.array([ids], pa.list_(pa.int64())), pa.array([held], pa.list_(pa.bool_())),
-             pa.array([b"".join(texts)], pa.binary())], names=["slice", "doc_ids", "held_out", "texts"])
+             pa.array([zstandard.compress(b"".join(texts))], pa.binary())], names=["slice", "doc_ids", "held_out", "texts"])
 
     for batch in batches:
         for doc_id, out, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts_of(batch)):
@@ -219,6 +242,28 @@ def words_and_ends(texts: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.nda
     return (np.append(words.keys, np.full(len(starts), _END_OF_TEXT)), np.append(text, np.arange(len(starts))))
 
 
+class _Piece(NamedTuple):
+    """Some texts of a slice: their strings and words, each listed once, and where they stand."""
+
+    first: int  # number of the first text
+    starts: np.ndarray
+    strings: np.ndarray
+    string_at: np.ndarray
+    words: np.ndarray
+    word_at: np.ndarray
+    text_of_word: np.ndarray
+
+
+def _pieces(packed: bytes) -> Iterator[_Piece]:
+    texts, start, first = zstandard.decompress(packed), 0, 0
+    while start < len(texts):
+        stop = texts.find(b"\n", start + PIECE_BYTES) + 1 or len(texts)
+        strings, starts = strings_of(texts[start:stop])
+        words, text = words_and_ends(texts[start:stop], starts)
+        yield _Piece(first, starts, *np.unique(strings, return_inverse=True), *np.unique(words, return_inverse=True), text)
+        start, first = stop, first + len(starts)
+
+
 def _bucket_order(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order that sorts keys by bucket, the buckets that occur, and where each begins."""
     bucket = (mix(keys) % np.uint64(buckets)).astype(np.int64)
@@ -230,46 +275,60 @@ def _bucket_order(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarra
 def _requests(slices: DataFrame, buckets: int) -> DataFrame:
     """The different words and strings of every slice, by bucket, with their counts in the texts learned from."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                number, held, texts = (c[i].as_py() for c in batch.columns)
-                strings, starts = strings_of(texts)
-                learned = ~np.array(held, dtype=bool)
-                words, text = words_and_ends(texts, starts)
-                lengths = np.diff(starts, append=len(strings))
-                # A string's lowest bit tells for a moment whether its text is learned from.
-                marked, times = np.unique(strings << np.uint64(1) | np.repeat(learned, lengths), return_counts=True)
-                for kind, keys, weights in ((_WORDS, words, learned[text]),
-                                            (_STRINGS, marked >> np.uint64(1), times * (marked & np.uint64(1)).astype(np.int64))):
-                    keys, place = np.unique(keys, return_inverse=True)
-                    counts = np.bincount(place, weights, len(keys)).astype(np.int32)
-                    order, found, begin = _bucket_order(keys, buckets)
-                    parts = [np.split(a[order], begin[1:]) for a in (keys, counts)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([number] * len(found)), pa.array([kind] * len(found), pa.int32()), pa.array(found),
-                         *[pa.array([p.tobytes() for p in part], pa.binary()) for part in parts]],
-                        names=["slice", "kind", "bucket", "keys", "counts"])
+        for number, held, texts in (row.values() for batch in batches for row in batch.to_pylist()):
+            learned, parts = ~np.array(held, dtype=bool), {_WORDS: [], _STRINGS: []}
+            for piece in _pieces(texts):
+                here = learned[piece.first:piece.first + len(piece.starts)]
+                lengths = np.diff(piece.starts, append=len(piece.string_at))
+                parts[_WORDS].append((piece.words, np.bincount(piece.word_at, here[piece.text_of_word], len(piece.words))))
+                parts[_STRINGS].append((piece.strings, np.bincount(piece.string_at, np.repeat(here, lengths), len(piece.strings))))
+            for kind, found in parts.items():
+                keys, counts = _added(*map(np.concatenate, zip(*found)))
+                order, names, begin = _bucket_order(keys, buckets)
+                keys, counts = (np.split(a[order], begin[1:]) for a in (keys, counts))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([number] * len(names)), pa.array([kind] * len(names), pa.int32()), pa.array(names),
+                     pa.array(map(_pack_keys, keys), pa.binary()), pa.array(map(_pack, counts), pa.binary())],
+                    names=["slice", "kind", "bucket", "keys", "counts"])
 
     return slices.select("slice", "held_out", "texts").mapInArrow(run, _REQUEST)
 
 
-def _totals(table: pa.Table) -> pa.Table:
-    """Add up the counts of a bucket over all slices."""
-    keys, counts = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("keys", np.uint64), ("counts", np.int32)))
+def _added(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every key once, with the sum of its counts."""
     keys, place = np.unique(keys, return_inverse=True)
-    same = [pa.array(np.full(len(keys), table.column(c)[0].as_py()), t) for c, t in (("kind", pa.int32()), ("bucket", pa.int64()))]
-    totals = np.bincount(place, counts, len(keys)).astype(np.int64)
-    return pa.table([*same, pa.array(keys.view(np.int64)), pa.array(totals)], names=["kind", "bucket", "key", "n"])
+    return keys, np.bincount(place, counts, len(keys)).astype(np.int64)
+
+
+def _totals(requests: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The keys that each slice asks a bucket for, all its keys, and their counts over all slices."""
+    asked = [_unpack_keys(k) for k in requests.column("keys").to_pylist()]
+    counts = [_unpack(c, np.int64) for c in requests.column("counts").to_pylist()]
+    return asked, *_added(np.concatenate(asked), np.concatenate(counts))
+
+
+def _count_strings(requests: pa.Table) -> pa.Table:
+    _, keys, counts = _totals(requests)
+    bucket = np.full(len(keys), requests.column("bucket")[0].as_py())
+    return pa.table([pa.array(bucket), pa.array(keys.view(np.int64)), pa.array(counts)], names=["bucket", "key", "n"])
+
+
+def _count_words(requests: pa.Table) -> pa.Table:
+    """Tell every slice the counts of its words; the first row also tells how many there are in the bucket."""
+    asked, keys, counts = _totals(requests)
+    answers = pa.array([_pack(counts[np.searchsorted(keys, a)]) for a in asked], pa.binary())
+    others = [0] * (len(asked) - 1)
+    return (requests.select(["slice", "kind", "bucket"]).append_column("answers", answers)
+            .append_column("tokens", pa.array([int(counts.sum()), *others]))
+            .append_column("different", pa.array([int((counts > 0).sum()), *others])))
 
 
-def _answer(requests: pa.Table, values: pa.Table) -> pa.Table:
-    """What a bucket knows of the keys that each slice asked for."""
-    keys, known = np.asarray(values.column("key")).view(np.uint64), np.asarray(values.column("value"))
+def _answer_strings(requests: pa.Table, values: pa.Table) -> pa.Table:
+    """Tell every slice the log probabilities of its strings."""
+    keys, known = np.asarray(values.column("key")).view(np.uint64), np.asarray(values.column("value"), dtype=np.float32)
     order = np.argsort(keys)
     keys, known = keys[order], known[order]
-    answers = [known[np.searchsorted(keys, np.frombuffer(k, np.uint64))].astype(np.float32).tobytes()
-               if kind == _STRINGS else known[np.searchsorted(keys, np.frombuffer(k, np.uint64))].tobytes()
-               for k, kind in zip(requests.column("keys").to_pylist(), requests.column("kind").to_pylist())]
+    answers = [_pack(known[np.searchsorted(keys, _unpack_keys(k))]) for k in requests.column("keys").to_pylist()]
     return requests.select(["slice", "kind", "bucket"]).append_column("answers", pa.array(answers, pa.binary()))
 
 
@@ -290,43 +349,41 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     limit_batches(spark)
-    path = fresh_path(spark, "slices")
-    (docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text").mapInArrow(_slices, _SLICE)
-     .write.option("compression", "zstd").option("parquet.block.size", 2 * SLICE_BYTES).parquet(path))
-    slices = spark.read.schema(_SLICE).parquet(path)
+    slices = stored(docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
+                    .mapInArrow(_slices, _SLICE), "slices")
     buckets = 8 + slices.count() // SLICES_A_BUCKET
 
     requests = stored(_requests(slices, buckets), "requests")
-    totals = stored(requests.groupBy("kind", "bucket").applyInArrow(_totals, "kind INT, bucket BIGINT, key BIGINT, n BIGINT"),
-                    "totals")
-    words = totals.where(F.col("kind") == _WORDS)
-    seen = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("different")).first()
-    strings = log_probabilities(totals.where(F.col("kind") == _STRINGS).select("bucket", "key", "n"))
-    values = words.select("kind", "bucket", "key", F.col("n").cast("double").alias("value")).unionByName(
-        strings.withColumn("kind", F.lit(_STRINGS)))
-    answers = requests.select("slice", "kind", "bucket", "keys").groupBy("kind", "bucket").cogroup(
-        values.groupBy("kind", "bucket")).applyInArrow(_answer, _ANSWER)
+    of_words, of_strings = (requests.where(F.col("kind") == kind) for kind in (_WORDS, _STRINGS))
+    words = stored(of_words.groupBy("bucket").applyInArrow(_count_words, _COUNTED), "words")
+    tokens, different = words.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "different")]).first()
+    strings = stored(of_strings.groupBy("bucket").applyInArrow(_count_strings, "bucket BIGINT, key BIGINT, n BIGINT"), "strings")
+    answers = words.drop("tokens", "different").unionByName(
+        of_strings.drop("counts").groupBy("bucket").cogroup(log_probabilities(strings).groupBy("bucket"))
+        .applyInArrow(_answer_strings, _ANSWER))
 
     def score(slices: pa.Table, answers: pa.Table) -> pa.Table:
-        row = slices.to_pylist()[0]
-        strings, starts = strings_of(row["texts"])
-        words, text = words_and_ends(row["texts"], starts)
-        found = []
-        for kind, keys, width in ((_WORDS, words, np.float64), (_STRINGS, strings, np.float32)):
-            keys, place = np.unique(keys, return_inverse=True)
-            order, _, _ = _bucket_order(keys, buckets)
-            parts = answers.filter(pc.equal(answers.column("kind"), kind)).sort_by("bucket").column("answers")
+        row, known = slices.to_pylist()[0], {}
+        pieces = list(_pieces(row["texts"]))
+        for kind, dtype, asked in ((_WORDS, np.int64, [p.words for p in pieces]), (_STRINGS, np.float32, [p.strings for p in pieces])):
+            keys = np.unique(np.concatenate(asked))
+            parts = answers.filter(pc.equal(answers.column("kind"), kind)).sort_by("bucket").column("answers").to_pylist()
             values = np.empty(len(keys))
-            values[order] = np.frombuffer(b"".join(parts.to_pylist()), width)
-            found.append(values[place])
-        counts, chances = found
-        lengths, count = np.diff(starts, append=len(strings)), len(starts)
-        scores = np.add.reduceat(chances, starts)
-        base = np.bincount(text, np.log10((counts + 1) / (seen.tokens + seen.different + 1)), count)
-        return pa.table([
-            pa.array(row["doc_ids"], pa.int64()), pa.array(row["held_out"]), pa.array(np.bincount(text, minlength=count)),
-            pa.array(np.bincount(text, counts > 0, count).astype(np.int64)), pa.array(np.full(count, seen.tokens)),
-            pa.array(base), pa.array(scores), pa.array(-scores / lengths * np.log2(10))],
-            names=[f.split()[0] for f in _SCORES.split(", ")])
+            values[_bucket_order(keys, buckets)[0]] = np.concatenate([_unpack(p, dtype) for p in parts])
+            known[kind] = keys, values
+
+        def look_up(kind: int, keys: np.ndarray) -> np.ndarray:
+            return known[kind][1][np.searchsorted(known[kind][0], keys)]
+
+        columns = []
+        for piece in pieces:
+            counts, text, size = look_up(_WORDS, piece.words)[piece.word_at], piece.text_of_word, len(piece.starts)
+            scores = np.add.reduceat(look_up(_STRINGS, piece.strings)[piece.string_at], piece.starts)
+            lengths = np.diff(piece.starts, append=len(piece.string_at))
+            columns.append((
+                np.bincount(text, minlength=size), np.bincount(text, counts > 0, size).astype(np.int64), np.full(size, tokens),
+                np.bincount(text, np.log10((counts + 1) / (tokens + different + 1)), size), scores, -scores / lengths * np.log2(10)))
+        return pa.table([pa.array(row["doc_ids"], pa.int64()), pa.array(row["held_out"]), *map(np.concatenate, zip(*columns))],
+                        names=[f.split()[0] for f in _SCORES.split(", ")])
 
     return slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(score, _SCORES)

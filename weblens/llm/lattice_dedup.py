@@ -25,7 +25,7 @@ from weblens.llm.word_keys import mix
 
 LEAST = 0.95
 TABLES = 16
-SCALE = 6.0  # cells across the unit sphere; finer cells hold fewer strangers and split more pairs
+SCALE = 0.75  # spread of a unit vector's projections; wider ones hold fewer strangers to a cell and split more pairs
 BLOCK = 2048  # vectors compared with as many others at once
 
 
@@ -65,7 +65,7 @@ def cells_of(vectors: np.ndarray, tables: int = TABLES, scale: float = SCALE) ->
     """Keys of the cells of unit vectors: per table its own cell, and two across the nearest borders."""
     roots, found, width = lattice_roots(), [], vectors.shape[1]
     for table in range(tables):
-        turn = np.random.default_rng((table, width)).standard_normal((width, 16)) / math.sqrt(width)
+        turn = np.random.default_rng((table, width)).standard_normal((width, 16))
         first, second = np.split(vectors @ turn * scale, 2, axis=1)
         cells = [(p, nearest_lattice_point(p)) for p in (first, second)]
         (one, across_one), (two, across_two) = [(c, c + roots[np.argmax((p - c) @ roots.T, axis=1)]) for p, c in cells]
@@ -78,12 +78,13 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def unit_vectors(embeddings: DataFrame) -> DataFrame:
-    """``vec_id, unit``: the vectors with a direction, at length 1."""
+    """``vec_id, unit``: the vectors with a direction, at length 1, and each ``vec_id`` once."""
     sane = F.forall("wide", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     length = F.sqrt(F.aggregate("wide", F.lit(0.0), lambda a, x: a + x * x))
     return (embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("wide"))
             .where(F.col("wide").isNotNull() & sane).withColumn("length", length).where("length > 0")
-            .select("vec_id", F.transform("wide", lambda x: x / F.col("length")).alias("unit")))
+            .select("vec_id", F.transform("wide", lambda x: x / F.col("length")).alias("unit"))
+            .groupBy("vec_id").agg(F.min("unit").alias("unit")))
 
 
 def _cells(units: DataFrame) -> DataFrame:
@@ -220,7 +221,9 @@ def group_embeddings(embeddings: DataFrame, least: float = LEAST) -> DataFrame:
     counts the vectors linked with this one, ``component_id`` is the smallest
     ``vec_id`` reachable by links, and ``kept`` marks the vector that has it.
     A vector that is null, zero or holds a null or non-finite component is
-    linked with nothing, and so are vectors of different lengths.
+    linked with nothing, and so are vectors of different lengths.  Rows that
+    share a ``vec_id`` stand for one vector, the one with the smallest numbers,
+    and each gets its result.
     """
     units = unit_vectors(embeddings)
     components = find_components(units, least)

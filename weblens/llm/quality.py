@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weblens.llm.batches import limit_batches, map_documents, texts_of
+from weblens.llm.batches import limit_batches, map_documents, text_slices, texts_of
 
 HASH_BITS = 18
 SAMPLE_ROWS = 8_000  # graded texts that a model is fitted on, at most
@@ -125,13 +125,18 @@ def fit_on_sample(docs: DataFrame, ratings: DataFrame, rows: int = SAMPLE_ROWS)
     return fit_grades(pairs["text"].to_pylist(), pairs["grade"].to_pylist())
 
 
-def top_probability(model: GradeModel):
-    """A function for columns of texts: the chance that a text deserves the highest grade; null counts as empty."""
-    @F.arrow_udf("double")
-    def probability(texts: pa.Array) -> pa.Array:
-        return pa.array([float(model.reaches(t.as_py() or "")[-1]) for t in texts], pa.float64())
+def keep_best(docs: DataFrame, model: GradeModel, least: float) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` deserves the highest grade with a chance of ``least`` or more.
 
-    return probability
+    All columns are kept as they are.  A null text counts as empty, and
+    repeated rows are judged alike.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            yield batch.filter(pa.array([bool(model.reaches(t)[-1] >= least) for t in texts_of(batch)], pa.bool_()))
+
+    limit_batches(docs.sparkSession)
+    return docs.mapInArrow(run, docs.schema)
 
 
 def grade_documents(docs: DataFrame, model: GradeModel) -> DataFrame:

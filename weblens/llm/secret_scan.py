@@ -35,7 +35,8 @@ LINE_BREAK = re.compile(_BREAK)
 BASE64_KEY = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\n))(?:M[A-Za-z]|b3Blb)[A-Za-z0-9+/]{30,}"
                         rf"(?:{_BREAK}[A-Za-z0-9+/]+)*={{0,2}}")
 SSH_MAGIC = b"openssh-key-v1\0"
-SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+# A token starts no search inside another run of its letters, so long runs are read once.
+SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*")
 
 
 def _decoded(text: str) -> bytes | None:
