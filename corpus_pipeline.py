@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from weblens.llm.components import stored
 from weblens.llm.ngram_join import group_near_copies
 from weblens.llm.packing import pack_documents
-from weblens.llm.quality import fit_on_sample, top_probability
+from weblens.llm.quality import fit_on_sample, keep_best
 from weblens.llm.queries import SURROGATE_KEY, graded_ratings, tokenizer_file
 from weblens.llm.recompression import remove_repeats
 from weblens.llm.surrogates import replace_personal_data
@@ -24,8 +24,7 @@ LEAST_QUALITY = 0.5  # chance of the highest grade that a document needs
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are probably of low quality or toxic, by a model fitted to the labelled ones."""
-    model = fit_on_sample(docs, graded_ratings(spark, sf_dir))
-    return docs.where(top_probability(model)("text") >= LEAST_QUALITY)
+    return keep_best(docs, fit_on_sample(docs, graded_ratings(spark, sf_dir)), LEAST_QUALITY)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +38,11 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A text that loses nothing keeps its white space.
     """
-    kept = remove_repeats(docs).where("n_removed < n_words OR n_words = 0")
-    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
-    return _with_text(kept.withColumn("text", text), docs.columns)
+    # The other columns travel together, so that none clashes with those of the result.
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("others")
+    kept = remove_repeats(docs.select("doc_id", "text", others)).where("n_removed < n_words OR n_words = 0")
+    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text")).alias("text")
+    return _with_text(kept.select(text, "others.*"), docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
