@@ -42,3 +42,17 @@ def test_crawler_share(spark, scratch):
         line("bots.example", day="06", size=0), "broken"])
     assert sorted(tuple(r) for r in access.crawler_share(spark, root).collect()) == [
         ("2024-03-05", 4, 2, 0.5, 0.5), ("2024-03-06", 1, 0, 0.0, None)]
+
+
+@pytest.mark.parametrize("cache", [False, True])
+def test_sql_over_the_access_log_view(spark, scratch, cache):
+    line = '10.0.0.{0} - - [05/Mar/2024:10:00:00 +0000] "GET /{1} HTTP/1.1" {2} {3}'
+    lines = [line.format(1, "a", 200, 5), line.format(2, "a", 404, 7), line.format(1, "b", 200, 9), "no request"]
+    spark.createDataFrame([("s", text) for text in lines], "source string, line string").write.parquet(
+        f"{scratch}/access_lines.parquet")
+    counts = access.access_sql_view(spark, scratch, cache=cache)
+    assert sorted(map(tuple, counts.collect())) == [(200, 2), (404, 1)]
+    asked = access.access_sql_view(
+        spark, scratch, "SELECT endpoint, sum(content_size) FROM hits WHERE ip = '10.0.0.1' GROUP BY endpoint", "hits", cache)
+    assert sorted(map(tuple, asked.collect())) == [("/a", 5), ("/b", 9)]
+    assert not spark.catalog.listTables() and spark.sparkContext._jsc.getPersistentRDDs().isEmpty()

@@ -8,7 +8,7 @@ import os
 
 from tests.conftest import duck_views, table_dir
 from tests.helpers import bag
-from weblens.plans import access, cells, pageviews, scores, staff, tables, text, traffic, visits
+from weblens.plans import access, cells, journeys, pageviews, scores, staff, tables, text, traffic, visits
 
 CASES = [
     (access.parse_access_log, access.PARSED_ACCESS_LOG_SQL),
@@ -47,6 +47,10 @@ CASES = [
     (visits.search_term_report, visits.SEARCH_TERM_REPORT_SQL),
     (visits.client_peak_load, visits.CLIENT_PEAK_LOAD_SQL),
     (visits.load_click_table, visits.LOAD_CLICK_TABLE_SQL),
+    (journeys.related_items, journeys.RELATED_ITEMS_SQL),
+    (journeys.item_search_context, journeys.ITEM_SEARCH_CONTEXT_SQL),
+    (journeys.funnel_report, journeys.FUNNEL_REPORT_SQL),
+    (journeys.traffic_anomalies, journeys.TRAFFIC_ANOMALIES_SQL),
     (tables.raw_row_counts, tables.RAW_ROW_COUNTS_SQL),
     (pageviews.parse_page_views, pageviews.PARSE_PAGE_VIEWS_SQL),
     (pageviews.top_sessions, pageviews.TOP_SESSIONS_SQL),

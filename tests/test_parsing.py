@@ -26,14 +26,13 @@ ACCESS_CASES = [
 
 
 def _python_parse(line: str):
-    """Independent reading of the grammar with Python's re (ASCII classes)."""
-    pattern = re.compile(parsing.ACCESS_LOG_PATTERN.replace(r"\s", r"[ \t\n\x0b\f\r]")
-                         .replace(r"\S", r"[^ \t\n\x0b\f\r]"), re.ASCII)
-    m = pattern.match(line)
-    if not m or int(m.group(9)) >= 2 ** 63:
+    """The grammar read field by field: client, identity, user, [time zone], "method endpoint protocol", status, size."""
+    word, blank = r"[^ \t\n\x0b\f\r]+", r"[ \t\n\x0b\f\r]"
+    time = rf"\[([0-9A-Za-z_:/]+{blank}[-+][0-9]{{4}})\]"
+    m = re.match(rf'({word}) ({word}) ({word}) {time} "({word}) ({word}) ({word})" ([0-9]{{3}}) ([0-9]+)', line)
+    if not m or int(m[9]) >= 2 ** 63:
         return None
-    g = m.groups()
-    return (g[0], g[1], g[2], g[3], g[4], g[5], g[6], int(g[7]), int(g[8]))
+    return (*m.groups()[:7], int(m[8]), int(m[9]))
 
 
 def test_access_grammar_matches_independent_reading(spark):

@@ -16,9 +16,9 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from weblens.plans import access, cells, pageviews, scores, staff, tables, text, traffic
+from weblens.plans import access, cells, journeys, pageviews, scores, staff, tables, text, traffic, visits
 
-_MODULES = (access, traffic, pageviews, scores, text, cells, staff, tables)
+_MODULES = (access, traffic, visits, journeys, pageviews, scores, text, cells, staff, tables)
 _HELPERS = {"access_lines", "access_log", "track_store", "track_log", "page_views", "scores", "tokens",
             "puts", "register_click_table", "sql_view", "write_puts", "word_count_jdbc_export"}
 

@@ -46,12 +46,12 @@ def load_click_table(spark: SparkSession, root: str, path: str | None = None,
 
 # ----------------------------------------------------------------- check SQL
 
-_TIME_FORM = "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'"
+TIME_FORM = "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'"
 
 LANDING_PAGE_REPORT_SQL = f"""
 WITH views AS (
   SELECT DISTINCT guid, url, TRY_CAST(track_time AS TIMESTAMP) AS ts FROM ({PARSED_TRACK_LOG_SQL})
-  WHERE regexp_matches(url, '[^\\x00-\\x20]') AND regexp_full_match(track_time, {_TIME_FORM})),
+  WHERE regexp_matches(url, '[^\\x00-\\x20]') AND regexp_full_match(track_time, {TIME_FORM})),
 starts AS (
   SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY guid ORDER BY ts, url) <= INTERVAL 30 MINUTE
                  THEN 0 ELSE 1 END AS begins
@@ -74,7 +74,7 @@ SELECT CAST(first AS VARCHAR) AS cohort_day, CAST(day - first AS INTEGER) AS day
 FROM days JOIN firsts USING (guid) JOIN sizes USING (first) WHERE day IS NOT NULL GROUP BY first, day
 """
 
-_TERM = ("nullif(trim(url_decode(replace(regexp_extract('&' || regexp_extract({0}, '^[^#?]*\\?([^#]*)', 1), "
+TERM_SQL = ("nullif(trim(url_decode(replace(regexp_extract('&' || regexp_extract({0}, '^[^#?]*\\?([^#]*)', 1), "
          "'&kw(=([^&]*))?(&|$)', 2), '+', ' '))), '')")
 
 SEARCH_TERM_REPORT_SQL = f"""
@@ -82,8 +82,8 @@ WITH track AS (
   SELECT string_split(line, chr(9)) AS fields FROM track_lines
   WHERE regexp_matches(line, '[^\\x00-\\x20]') AND len(string_split(rtrim(line, chr(9)), chr(9))) >= 21),
 terms AS (
-  SELECT fields[2] AS url, fields[6] AS guid, {_TERM.format('fields[2]')} AS searched,
-         {_TERM.format('fields[3]')} AS referred
+  SELECT fields[2] AS url, fields[6] AS guid, {TERM_SQL.format('fields[2]')} AS searched,
+         {TERM_SQL.format('fields[3]')} AS referred
   FROM track WHERE length(fields[18]) >= 10),
 events AS (
   SELECT searched AS term, 1 AS search, guid, 0 AS click FROM terms
@@ -117,5 +117,5 @@ WITH lines AS (
 SELECT CAST(TRY_CAST(f[18] AS TIMESTAMP) AS DATE) AS day, TRY_CAST(f[18] AS TIMESTAMP) AS track_time,
        f[1] AS record_id, f[2] AS url, f[3] AS referer, f[6] AS guid, f[11] AS session_id, f[14] AS ip,
        f[19] AS end_user_id, coalesce(f[24], '') AS province_id, coalesce(f[25], '') AS city_id
-FROM lines WHERE regexp_full_match(f[18], {_TIME_FORM}) AND TRY_CAST(f[18] AS TIMESTAMP) IS NOT NULL
+FROM lines WHERE regexp_full_match(f[18], {TIME_FORM}) AND TRY_CAST(f[18] AS TIMESTAMP) IS NOT NULL
 """
