@@ -157,3 +157,18 @@ def test_snapshot_without_marker_is_ignored(spark, scratch):
     # Rows of a snapshot whose write never finished (made up for the test): no marker exists.
     spark.createDataFrame([("a", 99)], schema).write.parquet(os.path.join(out, SNAPSHOTS, "rows", "upto=0"))
     assert [tuple(r) for r in read_latest(spark, out, ["word"], ["cnt"], schema).collect()] == [("a", 1)]
+
+
+def test_every_log_file_is_one_batch_across_a_restart(spark, scratch):
+    """Log lines are made up for the test."""
+    landing, out, ck = (os.path.join(scratch, d) for d in ("landing", "out", "ck"))
+    line = '10.0.0.1 - - [05/Mar/2024:10:00:00 +0000] "GET /a HTTP/1.1" {} 5'
+    for number, codes in enumerate([(200, 200), (404,), (200, 500)]):
+        df = spark.createDataFrame([(line.format(code),) for code in codes], "line string").coalesce(1)
+        df.write.parquet(os.path.join(landing, f"source=web{number}"))
+        if number:  # the first run finds two files, the second one more
+            _run(lambda *args, **more: jobs.start_response_code_counts(*args, state_partitions=2, **more),
+                 spark, landing, out, ck, "line STRING, source STRING")
+    published = read_batches(spark, out, "response_code INT, cnt BIGINT").collect()
+    assert sorted((r.batch_id, r.response_code, r.cnt) for r in published) in (
+        [(0, 200, 2), (1, 404, 1), (2, 200, 3), (2, 500, 1)], [(0, 404, 1), (1, 200, 2), (2, 200, 3), (2, 500, 1)])

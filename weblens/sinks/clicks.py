@@ -16,7 +16,9 @@ CLICK_COLUMNS = ["day", "track_time", *CLICK_FIELDS]
 def _append_new(rows: DataFrame, path: str, by: str) -> None:
     """Append the rows whose ``by`` and ``line_key`` are not in the table at ``path`` yet."""
     rows.limit(0).write.mode("ignore").partitionBy(by).parquet(path)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path).select(by, "line_key")
+    # Only the partitions that occur in the new rows are read; there are as many as days, at most.
+    touched = F.broadcast(rows.select(by).distinct())
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path).select(by, "line_key").join(touched, by, "left_semi")
     (rows.join(stored, [by, "line_key"], "left_anti").hint("rebalance", by)
      .write.mode("append").partitionBy(by).parquet(path))
 
