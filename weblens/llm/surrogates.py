@@ -2,10 +2,10 @@
 
 Each entity is read as a number in the set of all strings of its shape: digits
 stay digits, vowels vowels and consonants consonants of the same script, with
-their case, and the last letter of a name stays, which carries its gender in
-many languages.  A keyed permutation of that set gives the replacement.  So the
+their case.  A keyed permutation of that set gives the replacement.  So the
 same entity has the same replacement in every document, two entities never share
-one, none keeps its own, and no table of entities has to be gathered.
+one, and no table of entities has to be gathered.  Names become other names of
+the same script and gender in the same way, see :mod:`weblens.llm.names`.
 
 Names are found after a title or where a common given name comes before another
 capitalized word, and then wherever their parts stand in the same document.
@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from weblens.llm.batches import limit_batches, text_slices
+from weblens.llm.names import GIVEN_NAMES, another_name
+from weblens.llm.permutation import permute
 
 # Letters that may stand for each other, by script.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àâäáéèêëíìîïóòôöúùûü", "аеиоуыэюя",
@@ -60,16 +62,6 @@ TITLED = re.compile(r"\b(?:(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Mme|Monsieur|Madame|Se
                     rf"((?:{_CAPITAL}\. ?)*{_NAME}(?: {_CAPITAL}\.)*(?: {_NAME}){{0,2}}|[^\W\d_]+)")
 LETTERS = re.compile(r"[^\W\d_]+")
 GIVEN = re.compile(rf"([A-ZА-Я](?<![\w'’-].)[^\W\d_]+)(?=((?: {_CAPITAL}\.)* {_NAME}))")
-# Common given names that are no ordinary words.
-GIVEN_NAMES = frozenset("""
-    Adam Alexander Alice Alejandro Andrea Andreas Andrew Anna Anne Antonio Barbara Benjamin Brigitte Camille Carlos Carmen
-    Catherine Charles Charlotte Christian Christine Claudia Daniel David Diego Dmitri Eduardo Elena Elizabeth Emily Emma
-    Fernando Francisco Gabriel Georg George Hannah Hans Heinrich Helen Henri Isabel Ivan Jacques James Javier Jean Jennifer
-    Jessica Joan Johann John Jorge José Joseph Juan Julia Karl Katharina Kevin Klaus Laura Laurent Linda Lisa Louis Lucas
-    Lucía Luis Manuel Maria María Marie Martin Mary Matthew Michael Miguel Monika Natalia Nicolas Olga Oliver Pablo Patricia
-    Paul Pedro Peter Philippe Pierre Rachel Richard Robert Sabine Samuel Sandra Sarah Sebastian Sergei Sofia Sophie Stefan
-    Stephen Susan Thomas Ursula Victoria Vladimir William Wolfgang Анна Владимир Дмитрий Елена Иван Мария Наталья Ольга Сергей
-""".split())
 # Names that are also ordinary words or months; standing alone, they are taken as such.
 ORDINARY = frozenset("""
     April Art August Bill Black Brown Dawn Drew Faith Frank Grace Grant Green Hope Joy June Long Mark May Pat Price Rich Rose
@@ -78,36 +70,6 @@ ORDINARY = frozenset("""
 PRIVATE = [ipaddress.ip_network(n) for n in ("10.0.0.0/8", "172.16.0.0/12", "192.168.0.0/16", "127.0.0.0/8")]
 
 
-def permute(number: int, size: int, key: bytes) -> int:
-    """A keyed permutation of ``range(size)`` that moves every number if there are two or more.
-
-    A Feistel network permutes the numbers of an even number of bits, and is
-    applied again while the result lies outside the range.  The number is
-    moved on by one between the inverse network and the network.
-    """
-    half = (max(2, (size - 1).bit_length()) + 1) // 2
-    mask = (1 << half) - 1
-
-    def noise(turn: int, value: int) -> int:
-        data = turn.to_bytes(1, "big") + size.to_bytes(size.bit_length() // 8 + 1, "big") + b":" + str(value).encode()
-        return int.from_bytes(hashlib.blake2b(data, key=key, digest_size=64).digest(), "big") & mask
-
-    def network(value: int, turns: range, inverse: bool) -> int:
-        while True:
-            left, right = value >> half, value & mask
-            for turn in turns:
-                if inverse:
-                    left, right = right ^ noise(turn, left), left
-                else:
-                    left, right = right, left ^ noise(turn, right)
-            value = left << half | right
-            if value < size:
-                return value
-
-    place = network(number, range(5, -1, -1), True)
-    return network((place + 1) % size, range(6), False)
-
-
 def reshape(text: str, key: bytes, keep: Callable[[int], bool] = lambda i: False) -> str:
     """Another string of the same shape; ``keep`` tells positions that stay as they are."""
     slots = [(i, _CLASS[c.lower()]) for i, c in enumerate(text) if c.lower() in _CLASS and not keep(i)]
@@ -213,8 +175,8 @@ def new_phone(match: re.Match, key: bytes) -> str:
 
 
 def new_part(match: re.Match, key: bytes) -> str:
-    """Another part of a name with the same last letter."""
-    return reshape(match[0], key, lambda i: i == len(match[0]) - 1)
+    """Another part of a name."""
+    return another_name(match[0], key) or reshape(match[0], key)
 
 
 def new_name(match: re.Match, key: bytes) -> str:
