@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weblens.operators.parsing import access_day
+from weblens.operators.parsing import access_day, access_second
 from weblens.operators.ranking import count_top_k, top_k
 
 
@@ -175,3 +175,29 @@ def reject_summary(totals: DataFrame, rejects: DataFrame, key: str) -> DataFrame
         (F.col("total") - F.coalesce(F.col("rejected"), F.lit(0))).alias("parsed"),
         F.coalesce(F.col("rejected"), F.lit(0)).alias("rejected"),
     )
+
+
+def endpoint_outages(access: DataFrame) -> DataFrame:
+    """Spans in which an endpoint did nothing but fail, and when it answered again.
+
+    An endpoint fails in a second if all its requests then have a status of 500
+    to 599.  Requests are first merged by second over all tasks, so a busy
+    endpoint has a row a second at most.  Requests without a real time are left out.
+    """
+    failed = F.count_if(F.col("response_code").between(500, 599))
+    seconds = (access.select("endpoint", "response_code", access_second().alias("second")).where("second IS NOT NULL")
+               .groupBy("endpoint", "second").agg(F.count("*").alias("requests"), (failed == F.count("*")).alias("fails")))
+    in_order = Window.partitionBy("endpoint").orderBy("second")
+    # Each span begins with a second in which the endpoint answered, but for the first one.
+    spans = (seconds.withColumn("span", F.count_if(~F.col("fails")).over(in_order)).groupBy("endpoint", "span").agg(
+        F.min(F.when(F.col("fails"), F.col("second"))).alias("first_failure"),
+        F.max(F.when(F.col("fails"), F.col("second"))).alias("last_failure"),
+        F.sum(F.when(F.col("fails"), F.col("requests"))).alias("failed_requests"),
+        F.min(F.when(~F.col("fails"), F.col("second"))).alias("answered")))
+    spans = spans.withColumn("recovered_at", F.lead("answered").over(Window.partitionBy("endpoint").orderBy("span")))
+
+    def utc(name: str) -> Column:
+        return F.expr(f"CAST(TIMESTAMP_NTZ '1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, {name}) AS STRING)").alias(name)
+
+    return spans.where("failed_requests IS NOT NULL").select(
+        "endpoint", utc("first_failure"), utc("last_failure"), "failed_requests", utc("recovered_at"))

@@ -60,7 +60,7 @@ _ACCESS_PART_INDEX = {
 }
 
 TRACK_MIN_FIELDS = 21
-TRACK_URL, TRACK_REFERER, TRACK_GUID, TRACK_TIME = 1, 2, 5, 17
+TRACK_URL, TRACK_REFERER, TRACK_GUID, TRACK_TIME, TRACK_ACCOUNT = 1, 2, 5, 17, 18
 DAY_LENGTH = 10
 
 PAGE_VIEW_FIELDS = ["track_time", "url", "session_id", "referer", "ip", "end_user_id", "city_id"]
@@ -181,7 +181,8 @@ def track_status(line_col: str = "line") -> Column:
 
 
 def parse_track_log(lines: DataFrame, line_col: str = "line", on_error: str = "drop",
-                    keep_time: bool = False, keep_referer: bool = False) -> DataFrame:
+                    keep_time: bool = False, keep_referer: bool = False,
+                    keep_account: bool = False) -> DataFrame:
     """Turn click records into ``day, url, guid`` rows.
 
     A record is kept when it is not blank, has at least 21 fields once
@@ -189,7 +190,8 @@ def parse_track_log(lines: DataFrame, line_col: str = "line", on_error: str = "d
     least ten characters.  ``day`` is the first ten characters of the track
     time, not validated.  Other input columns (``ds``, ``hour``) are kept in
     front.  With ``keep_time`` the full ``track_time`` is kept as well, with
-    ``keep_referer`` the ``referer``.
+    ``keep_referer`` the ``referer`` and with ``keep_account`` the user's
+    ``account``.
 
     Fields are cut out by position with byte scans; no array of all thirty
     fields is built.
@@ -202,6 +204,7 @@ def parse_track_log(lines: DataFrame, line_col: str = "line", on_error: str = "d
     carried = [c for c in lines.columns if c != line_col]
     extra = [track_time.alias("track_time")] if keep_time else []
     extra += [field_at(line_col, TRACK_REFERER).alias("referer")] if keep_referer else []
+    extra += [field_at(line_col, TRACK_ACCOUNT).alias("account")] if keep_account else []
     return _keep(lines, ok, on_error, "click record").select(
         *carried,
         F.substring(track_time, 1, DAY_LENGTH).alias("day"),

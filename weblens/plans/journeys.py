@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weblens.operators import items, timeline
+from weblens.operators import items, links, timeline
 from weblens.operators.parsing import parse_track_log
 from weblens.plans.traffic import PARSED_TRACK_LOG_SQL, track_log, track_store
 from weblens.plans.visits import TERM_SQL, TIME_FORM
@@ -49,6 +49,12 @@ def traffic_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------------- check SQL
 
+
+def visitor_identities(spark: SparkSession, root: str) -> DataFrame:
+    """Which browsers belong to one person, by the accounts they share, to count people instead of browsers."""
+    return links.visitor_identities(parse_track_log(track_store(spark, root), keep_account=True))
+
+
 RELATED_ITEMS_SQL = f"""
 WITH views AS (
   SELECT DISTINCT guid, url FROM ({PARSED_TRACK_LOG_SQL})

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from weblens.operators import staff as ops
+from weblens.operators.links import manager_teams as manager_staff
 from weblens.sources.tables import read_table
 
 
@@ -53,6 +54,12 @@ _ROUND2 = ("CASE WHEN {0} IS NULL THEN NULL WHEN abs({0}) * 8 % 2 = 1 "
            "THEN sign({0}) * (abs({0}) * 100 + 0.5) / 100 "
            "ELSE CAST(printf('%.2f', {0}) AS DOUBLE) END")
 
+
+def manager_teams(spark: SparkSession, root: str) -> DataFrame:
+    """How many staff work below each manager at any depth, and what these earn together."""
+    return manager_staff(_emp(spark, root))
+
+
 ROUNDED_SALARIES_SQL = f"SELECT empno, sal, {_ROUND2.format('sal')} AS sal_rounded FROM emp"
 
 SALARY_AVG_SQL = "SELECT avg(sal) AS avg_sal FROM emp"

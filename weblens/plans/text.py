@@ -78,6 +78,12 @@ def word_count_jdbc_export(spark: SparkSession, root: str, url: str, table: str
 # Results in portable SQL over the raw tables (DuckDB dialect), compared with
 # the jobs by the test suite.
 
+
+def file_keywords(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The words that set each text file apart from the others, to label and find texts."""
+    return ops.file_keywords(read_table(spark, root, "text_lines"), k)
+
+
 TOKENS_SQL = """
 SELECT file_id, unnest(CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[]
                             ELSE string_split(rtrim(line, ' '), ' ') END) AS word

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from weblens.operators import visits as ops
+from weblens.operators.access import endpoint_outages as outages
 from weblens.operators.parsing import parse_track_log
 from weblens.plans.access import PARSED_ACCESS_LOG_SQL, access_log
 from weblens.plans.traffic import PARSED_TRACK_LOG_SQL, track_log, track_store
@@ -48,6 +49,12 @@ def load_click_table(spark: SparkSession, root: str, path: str | None = None,
 
 TIME_FORM = "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'"
 
+
+def endpoint_outages(spark: SparkSession, root: str) -> DataFrame:
+    """When each endpoint did nothing but fail, how many requests that cost, and when it answered again."""
+    return outages(access_log(spark, root))
+
+
 LANDING_PAGE_REPORT_SQL = f"""
 WITH views AS (
   SELECT DISTINCT guid, url, TRY_CAST(track_time AS TIMESTAMP) AS ts FROM ({PARSED_TRACK_LOG_SQL})
