@@ -11,7 +11,7 @@ from weblens.llm import edit_fingerprint, lattice_dedup
 from weblens.llm.components import connected_components
 from weblens.llm.edit_fingerprint import fingerprint, fingerprint_of, likeness, near_copies, spliced, with_next
 from weblens.llm.lattice_dedup import group_embeddings, lattice_roots, nearest_lattice_point
-from weblens.llm.ngram_join import group_near_copies
+from weblens.llm.ngram_join import BANDS, group_near_copies, part_signatures
 from weblens.llm.recompression import remove_repeats
 
 
@@ -64,6 +64,21 @@ def test_groups_of_near_copies(spark, texts):
     assert len(rows) == len(texts)
 
 
+@pytest.mark.parametrize("size", [1, 4, 9, 24, 60, 97, 192, 300, 384, 500, 3000])
+def test_similar_sets_share_the_surplus_of_either(size):
+    """Pairs at the threshold: some n-grams of a set left out, replaced, or both."""
+    draw = np.random.default_rng(size)
+    for lost in range(0, size // 4 + 1, max(1, size // 40)):
+        new = max(0, int((size - lost) / 0.75 + 1e-9) - size)
+        keys = draw.integers(0, 2**64, size + new, dtype=np.uint64)
+        pair = [np.unique(keys[:size]), np.unique(keys[lost:])]
+        sizes = np.array([len(s) for s in pair])
+        top = BANDS[np.searchsorted(BANDS, sizes.max())]
+        signatures, owner, surplus = part_signatures(np.concatenate(pair), sizes, np.array([top, top]))
+        common = np.intersect1d(signatures[owner == 0], signatures[owner == 1])
+        assert len(common) >= surplus.max()
+
+
 @pytest.mark.parametrize("window", [5, 50])
 def test_repeated_windows_are_removed(spark, window):
     texts = [*near_texts(), "a b " * 300, "b a " * 200, "a b " * 100 + "end"]

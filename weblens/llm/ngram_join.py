@@ -1,11 +1,16 @@
 """Group documents whose sets of word n-grams are nearly equal.
 
-The n-grams are spread over a domain of 64-bit keys, cut into parts so narrow
-that a document has at most one n-gram in each.  A document is signed with the
-first parts that it fills, all of them if it is short.  Two sets of a Jaccard
-similarity of ``least`` have similar sizes and share most of these signatures,
-so a document that holds too many signatures alone is linked with nothing, and
-of the others it is enough to meet on the rarest few.
+The n-grams are spread over a domain of 64-bit keys, which is partitioned.  Two
+sets of a Jaccard similarity of ``least`` differ in so few n-grams that these
+cannot touch all parts: the others hold the same n-grams in both sets, and the
+n-grams of one part together are a signature.  How fine the parts are depends on
+the size of a set, so sets are signed within a band of sizes, and those that may
+have a similar set in the next band are signed there too.
+
+A set fills more parts than it can have differences to any similar set, and the
+surplus is the number of signatures that it shares with each.  A document that
+holds fewer signatures in common with others is linked with nothing, and of the
+rest it is enough to meet on the rarest few.
 
 Where many documents meet on a signature, each is first compared with the one
 whose signatures are the most widespread.  Sets that are still in different
@@ -29,14 +34,17 @@ from weblens.llm.word_keys import joined, mix, words_of
 
 WORDS = 5
 LEAST = 0.75
-SIGNATURES = 128
+SIGNATURES = 128  # single n-grams that sign a set whose parts are too few
+PARTS = 256  # parts of the domain that are looked at
+BANDS = 3 << np.arange(40)  # the largest size of each band
+WHOLE = 384  # sets of larger bands are signed on a share of the domain
 
 
 def fewest_common(size: int, least: float = LEAST, signatures: int = SIGNATURES) -> int:
-    """Signatures that a set of ``size`` n-grams shares with every similar set.
+    """N-grams that two similar sets have in common among their first ``signatures``, if one has ``size``.
 
     Two similar sets share at least ``least * size`` n-grams, and all of these
-    are signatures if both sets are signed whole.  Of longer sets it is the
+    count if both sets are no longer than that.  Of longer sets it is the
     number of common n-grams among ``signatures`` drawn from at most ``size /
     least``, which falls seven standard deviations below its mean in one of
     10**11 pairs.  A set may have similar ones of both kinds, so the smaller
@@ -83,36 +91,74 @@ def set_keys(docs: DataFrame) -> DataFrame:
     return map_documents(docs, ["doc_id", "text"], run, "doc_id BIGINT, n_shingles BIGINT, set_key BIGINT")
 
 
-def _signatures(docs: DataFrame) -> DataFrame:
-    """The signatures of every set: ``part, set_key, size``."""
+def part_signatures(grams: np.ndarray, sizes: np.ndarray, tops: np.ndarray,
+                    least: float = LEAST) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sign sets in the bands that end with ``tops``: signatures, the set of each, and the surplus of each set.
+
+    ``grams`` holds the ascending keys of one set after the other.  Up to
+    ``WHOLE`` n-grams, a band has a part for every three n-grams of its largest
+    sets, and the surplus is exact.  Larger sets have one n-gram a part, of
+    which the first ``PARTS`` are looked at; the differences found there exceed
+    their mean by seven standard deviations in one of 10**11 pairs.
+    """
+    parts = np.where(tops > WHOLE, tops, tops // 3)
+    share = np.minimum(1, PARTS / parts)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    place = ((grams >> np.uint64(32)) * parts.astype(np.uint64)[owner] >> np.uint64(32)).astype(np.int64)
+    inside = place < PARTS
+    grams, owner, place = grams[inside], owner[inside], place[inside]
+    first = np.flatnonzero(np.diff(owner * PARTS + place, prepend=-1))
+    owner = owner[first]
+    sums = np.add.reduceat(mix(grams + np.uint64(7)), first) if len(first) else grams
+    apart = (1 - least) / (1 + least) * (sizes + np.minimum(sizes / least, tops))
+    most = np.floor(share * apart + 7 * np.sqrt(share * (1 - share) * apart) + 1e-9).astype(np.int64)
+    surplus = np.bincount(owner, minlength=len(sizes)) - most
+    return mix(sums + mix(tops.astype(np.uint64))[owner]), owner, surplus
+
+
+def _signatures(docs: DataFrame, least: float) -> DataFrame:
+    """The signatures of every set, with the number that it shares with each similar one: ``part, set_key, size, needed``.
+
+    A set without a surplus meets similar ones that have one on its parts, and
+    the others on single n-grams.
+    """
     def run(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices:
             sets = [s for s in ngram_sets(batch.column(0)) if len(s)]
-            parts = [s[:SIGNATURES] for s in sets]
-            counts = [len(p) for p in parts]
+            sizes = np.array([len(s) for s in sets], dtype=np.int64)
+            grams = np.concatenate([*sets, np.empty(0, np.uint64)])
+            names = np.array([_set_key(s) for s in sets], dtype=np.int64)
+            tops = BANDS[np.searchsorted(BANDS, sizes)]
+            border = np.flatnonzero(sizes > least * tops)
+            found, scarce = [], np.zeros(len(sets), dtype=bool)
+            for chosen, ends, held in ((np.arange(len(sets)), tops, grams),
+                                       (border, 2 * tops[border], grams[np.repeat(sizes > least * tops, sizes)])):
+                keys, owner, surplus = part_signatures(held, sizes[chosen], ends, least)
+                scarce[chosen[surplus < 1]] = True
+                found.append((keys, chosen[owner], np.maximum(surplus, 1)[owner]))
+            for i in np.flatnonzero(scarce).tolist():
+                single = sets[i][:SIGNATURES]
+                found.append((single, np.full(len(single), i), np.full(len(single), fewest_common(len(sets[i]), least))))
+            keys, owner, needed = (np.concatenate(column) for column in zip(*found))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([*parts, np.empty(0, np.uint64)]).view(np.int64)),
-                 pa.array(np.repeat(np.array([_set_key(s) for s in sets], dtype=np.int64), counts)),
-                 pa.array(np.repeat(np.array([len(s) for s in sets], dtype=np.int32), counts))],
-                names=["part", "set_key", "size"])
+                [pa.array(keys.view(np.int64)), pa.array(names[owner]), pa.array(sizes[owner].astype(np.int32)),
+                 pa.array(needed.astype(np.int32))], names=["part", "set_key", "size", "needed"])
 
-    return map_documents(docs, ["text"], run, "part BIGINT, set_key BIGINT, size INT")
+    return map_documents(docs, ["text"], run, "part BIGINT, set_key BIGINT, size INT, needed INT")
 
 
 def _meeting_points(signed: DataFrame) -> DataFrame:
-    """The rarest signatures of each set on which it meets every similar one: ``part, set_key, size, spread``."""
+    """The rarest signatures of each set on which it meets every similar one: ``part, set_key, size, spread``.
+
+    Signatures of one set that need equal numbers are taken together, which only
+    keeps more of them.
+    """
     spread = (signed.groupBy("part").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"),
                                          F.count("*").alias("times"))
               .where("low < high").select("part", "times"))
-
-    @F.pandas_udf("int")
-    def needed(sizes):
-        return sizes.map({s: fewest_common(s) for s in sizes.unique()}).astype("int32")
-
-    held = (signed.join(spread, "part").groupBy("set_key", "size")
+    held = (signed.join(spread, "part").groupBy("set_key", "size", "needed")
             .agg(F.array_sort(F.collect_set(F.struct("times", "part"))).alias("held")))
-    enough = held.withColumn("needed", needed("size")).where(F.size("held") >= F.col("needed"))
-    return enough.select(
+    return held.where(F.size("held") >= F.col("needed")).select(
         "set_key", "size", F.aggregate("held", F.lit(0).cast("bigint"), lambda a, h: a + h.times).alias("spread"),
         F.explode(F.slice("held", F.lit(1), F.size("held") - F.col("needed") + 1)).alias("point")
     ).select("point.part", "set_key", "size", "spread")
@@ -182,11 +228,11 @@ def group_near_copies(docs: DataFrame, least: float = LEAST) -> DataFrame:
     """Group documents that are linked directly or through others: ``doc_id, n_shingles, component_id``.
 
     Two documents are linked when the Jaccard similarity of their sets of
-    five-word n-grams is ``least`` or more; ``component_id`` is the smallest
+    five-word n-grams is ``least`` (0.5 to 1) or more; ``component_id`` is the smallest
     ``doc_id`` of the group.  A null or empty text is linked with nothing.
     Repeated rows come out once each.
     """
-    points = stored(_meeting_points(_signatures(docs)), "meeting-points")
+    points = stored(_meeting_points(_signatures(docs, least)), "meeting-points")
     keys = set_keys(docs)
     wanted = (keys.join(points.select("set_key").distinct(), "set_key", "left_semi")
               .groupBy("set_key").agg(F.min("doc_id").alias("doc_id")))
