@@ -12,6 +12,7 @@ import pytest
 from tests.conftest import duck_views
 from weblens.operators import items, timeline
 from weblens.plans import journeys
+from weblens.sinks.tables import stored
 from weblens.sinks.visitors import add_visitors, visitors_in_range
 
 
@@ -105,6 +106,15 @@ def test_page_importance_equals_the_solved_equations(spark):
     assert [p for p, _ in got] == pages and np.allclose([x for _, x in got], want, rtol=1e-3)
 
 
+def test_page_importance_needs_few_rounds_when_visitors_mix_well(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(items, "stored", lambda df, label: written.append(label) or stored(df, label))
+    draw = random.Random(5)
+    views = [(f"g{draw.randint(0, 99)}", f"/{draw.randint(0, 19)}", f"/{draw.randint(0, 19)}") for _ in range(900)]
+    found = items.page_importance(spark.createDataFrame(views, "guid string, referer string, url string")).collect()
+    assert len(found) == 20 and written.count("page-ranks") <= 4
+
+
 def test_visitor_summaries_merge(spark, scratch):
     def log(*visits):
         return spark.createDataFrame(visits, "day string, guid string")

@@ -67,9 +67,10 @@ def page_importance(track: DataFrame, damping: float = 0.85, change: float = 1e-
     follows a link of its page, otherwise it goes to any page.
 
     The walk from pages without links to any page only adds the same share to
-    all pages, so it is left out until the shares are scaled to 1.  Shares only
-    grow from one round to the next; the job ends when none grew by more than
-    ``change`` of itself.  They are written every few ``rounds``.
+    all pages, so it is left out until the shares are scaled to 1.  Every few
+    ``rounds`` the shares are written and scaled so that as much leaves the
+    pages as arrives; without that, most rounds would only make all shares grow
+    alike.  The job ends when no share changed by more than ``change`` of itself.
     """
     links = (track.where(~is_blank("referer") & ~is_blank("url") & (F.col("referer") != F.col("url")))
              .select("referer", "url", "guid").distinct().groupBy("referer", "url").agg(F.count("*").alias("weight")))
@@ -80,12 +81,16 @@ def page_importance(track: DataFrame, damping: float = 0.85, change: float = 1e-
     pages = steps.select("page").union(steps.select("url")).distinct()
     ranks = stored(pages.select("page", F.lit(1.0).alias("rank"), F.lit(0.0).alias("before")), "page-ranks")
     base = ranks.select("page", F.lit(1.0).alias("arriving"))
-    grown = True
-    while grown:
+    while True:
         for _ in range(rounds):
             moves = ranks.join(steps, "page").select(F.col("url").alias("page"), (F.col("rank") * F.col("share")).alias("arriving"))
             now = base.union(moves).groupBy("page").agg(F.sum("arriving").alias("now"))
             ranks = now.join(ranks, "page").select("page", F.col("now").alias("rank"), F.col("rank").alias("before"))
         ranks = stored(ranks, "page-ranks")
-        grown = not ranks.where(F.col("rank") - F.col("before") > change * F.col("rank")).isEmpty()
+        last = ranks.agg(F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank")).alias("changed"),
+                         F.count("*").alias("pages"), F.sum(F.col("rank") - F.col("before")).alias("grown")).first()
+        if not last.pages or last.changed <= change:
+            break
+        scale = last.pages / (last.pages - last.grown)
+        ranks = ranks.select("page", (1 + (F.col("rank") - 1) * scale).alias("rank"))
     return ranks.select("page", (F.col("rank") / ranks.agg(F.sum("rank")).scalar()).alias("importance"))
