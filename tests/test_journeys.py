@@ -50,6 +50,23 @@ def test_a_visitor_of_every_item_makes_no_pairs(spark):
     assert sum(r["count"] for r in found) == 100_000 and len(found) == 11
 
 
+def test_a_crawler_pairs_only_items_that_others_pair_too(spark, monkeypatch):
+    """Nearly every item has a set of visitors of its own, and one visitor saw them all."""
+    monkeypatch.setattr(items, "FEW_ITEMS", 20)
+    written = []
+
+    def counted(df, label):
+        written.append(stored(df, label))
+        return written[-1]
+    monkeypatch.setattr(items, "stored", counted)
+    draw = random.Random(5)
+    views = [("bot", f"/item/{i}") for i in range(900)]
+    views += [(f"v{v}", f"/item/{i}") for i in range(900) for v in draw.sample(range(60), 2)]
+    track = spark.createDataFrame(views, "guid string, url string")
+    assert rows(items.related_items(track)) == related_by_pairs(views, 10, 2)
+    assert max(df.count() for df in written) <= len(views)
+
+
 def test_latest_before_spans_blocks(spark):
     draw = random.Random(3)
     events = [(draw.choice("ab"), draw.randint(0, 90), draw.choice([None, *range(50)])) for _ in range(300)]

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from weblens.functions.columns import is_blank
 from weblens.sinks.tables import stored
 
-FEW_ITEMS = 200  # a visitor with more items is counted by groups of items
+FEW_ITEMS = 200  # pairs are counted visitor by visitor up to so many items
+
+
+def _numbered(df: DataFrame, name: str, *order) -> DataFrame:
+    """``df`` with a number in column ``name`` that grows in the given order."""
+    return stored(df.orderBy(*order).withColumn(name, F.monotonically_increasing_id()), name)
 
 
 def related_items(track: DataFrame, part: str = "/item/", k: int = 10, min_visitors: int = 2) -> DataFrame:
@@ -16,47 +21,75 @@ def related_items(track: DataFrame, part: str = "/item/", k: int = 10, min_visit
 
     An item page is a url that contains ``part``.  Visitors of few items are
     counted pair by pair.  A visitor of many, such as a crawler, would make a
-    pair of every two; instead, the items seen by the same such visitors form a
-    group, and pairs of groups are counted.  An item needs only the first few
-    of these groups' items, besides those it shares a visitor of few items with.
+    pair of every two, so these are counted only for pairs that can enter a list.
     """
     views = stored(track.where(F.contains("url", F.lit(part)) & ~is_blank("guid")).select("guid", "url").distinct(), "item-views")
-    many = views.groupBy("guid").count().where(F.col("count") > FEW_ITEMS).select("guid")
-    few_items, many_items = views.join(many, "guid", "left_anti"), stored(views.join(many, "guid"), "item-views")
+    urls = _numbered(views.select("url").distinct(), "item", "url")
+    many = _numbered(views.groupBy("guid").agg(F.count("*").alias("items")).where(F.col("items") > FEW_ITEMS),
+                     "visitor", F.desc("items"), "guid")
+    views = views.join(urls, "url")
+    few_items = views.join(many, "guid", "left_anti")
+    many_items = stored(views.join(many, "guid").select("item", "visitor"), "item-views")
 
     one, other = few_items.alias("one"), few_items.alias("other")
-    pairs = (one.join(other, F.expr("one.guid = other.guid AND one.url < other.url"))
-             .groupBy(F.col("one.url").alias("low"), F.col("other.url").alias("high")).agg(F.count("*").alias("few")))
-    both_ways = F.inline(F.array(F.struct(F.col("low").alias("url"), F.col("high").alias("related_url"), "few"),
-                                 F.struct(F.col("high").alias("url"), F.col("low").alias("related_url"), "few")))
-
-    # Equal sets of visitors have equal numbers and sums of hashes; a group is named by its smallest item.
-    seen_by = many_items.groupBy("url").agg(F.struct(F.count("*").alias("visitors"), *[
-        F.sum(F.xxhash64("guid", F.lit(seed)).cast("decimal(20)")).alias(f"sum{seed}") for seed in (1, 2)]).alias("seen_by"))
-    groups = stored(seen_by.groupBy("seen_by").agg(F.min("url").alias("group")).join(seen_by, "seen_by").select("url", "group"),
-                    "item-groups")
-    visitors = many_items.join(groups.select(F.col("group").alias("url")).distinct(), "url")
-    one, other = visitors.alias("one"), visitors.alias("other")
-    shared = stored(one.join(other, F.expr("one.guid = other.guid")).groupBy(
-        F.col("one.url").alias("group"), F.col("other.url").alias("related_group")).agg(F.count("*").alias("many")), "item-groups")
-
-    related = groups.select(F.col("url").alias("related_url"), F.col("group").alias("related_group"))
-    counted = (pairs.select(both_ways).join(groups, "url", "left").join(related, "related_url", "left")
-               .join(shared, ["group", "related_group"], "left")
-               .select("url", "related_url", (F.col("few") + F.coalesce("many", F.lit(0))).alias("common_visitors")))
+    pairs = stored(one.join(other, F.expr("one.guid = other.guid AND one.item < other.item"))
+                   .groupBy(F.col("one.item").alias("low"), F.col("other.item").alias("high")).agg(F.count("*").alias("common")), "item-pairs")
+    checked = _pairs_to_check(pairs, many_items, k, min_visitors)
+    shared = (checked.join(many_items.withColumnRenamed("item", "fewer"), "fewer")
+              .join(many_items.withColumnRenamed("item", "more"), ["more", "visitor"], "left_semi")
+              .select("low", "high", F.lit(1).cast("long").alias("common")))
+
+    counted = (pairs.unionByName(shared).groupBy("low", "high").agg(F.sum("common").alias("common"))
+               .where(F.col("common") >= min_visitors))
+    order = Window.partitionBy("item").orderBy(F.desc("common"), "related")
+    return (_both_ways(counted).withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+            .join(urls, "item").join(urls.select(F.col("url").alias("related_url"), F.col("item").alias("related")), "related")
+            .select("url", "related_url", F.col("common").alias("common_visitors"), "position"))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.inline(F.array(F.struct(F.col("low").alias("item"), F.col("high").alias("related"), "common"),
+                                         F.struct(F.col("high").alias("item"), F.col("low").alias("related"), "common"))))
+
+
+def _pairs_to_check(pairs: DataFrame, many_items: DataFrame, k: int, min_visitors: int) -> DataFrame:
+    """Pairs that visitors of many items may bring into a list: ``low, high``, and which has ``fewer`` or ``more`` of them.
+
+    An item's list takes no pair with fewer than ``least`` common visitors.  A
+    pair without a common visitor of few items reaches that in two ways.  It
+    shares one of the item's visitors besides the ``least`` with most items;
+    those left have few items or are few.  Or it shares just these ``least``, and
+    of all such pairs the first ``k`` in the order of urls are enough.
+    """
+    by_common = Window.partitionBy("item").orderBy(F.desc("common"))
+    last = (_both_ways(pairs).withColumn("place", F.row_number().over(by_common)).where(F.col("place") == k)
+            .select("item", F.col("common").alias("last")))
+    # Visitors are numbered from the one with most items.
+    seen_by = many_items.groupBy("item").agg(F.sort_array(F.collect_list("visitor")).alias("visitors"))
+    alike = seen_by.groupBy("visitors").count().where(F.col("count") > k).select("visitors", F.size("visitors").alias("alike"))
+    seen_by = stored(seen_by.join(alike, "visitors", "left").join(last, "item", "left").select(
+        "item", "visitors", F.size("visitors").alias("many"),
+        F.greatest(F.lit(min_visitors), "alike", "last").cast("int").alias("least")), "items-seen-by")
+
+    related = many_items.withColumnRenamed("item", "related")
+    besides = seen_by.where("many > least").select("item", F.explode(F.expr("slice(visitors, least + 1, many - least)")).alias("visitor"))
+    found = besides.join(related, "visitor").select("item", "related")
+
+    just = seen_by.where("many >= least").select("item", F.expr("slice(visitors, 1, least)").alias("these"))
+    seen_by_last = just.select("these", F.element_at("these", -1).alias("visitor")).distinct().join(related, "visitor")
+    seen_by_all = (seen_by_last.select("these", "related", F.explode("these").alias("visitor")).join(related, ["related", "visitor"])
+                   .groupBy("these", "related").count().where(F.col("count") == F.size("these")))
+    first_urls = Window.partitionBy("these").orderBy("related")
     # One more than k, as an item may stand in its own list.
-    first_urls = Window.partitionBy("related_group").orderBy("related_url")
-    first_items = Window.partitionBy("group").orderBy(F.desc("many"), "related_url")
-    lists = (shared.where(F.col("many") >= min_visitors)
-             .join(related.withColumn("place", F.row_number().over(first_urls)).where(F.col("place") <= k + 1), "related_group")
-             .withColumn("place", F.row_number().over(first_items)).where(F.col("place") <= k + 1))
-    listed = groups.join(lists.select("group", "related_url", F.col("many").alias("common_visitors")), "group").where(
-        "url != related_url").select("url", "related_url", "common_visitors")
-
-    order = Window.partitionBy("url").orderBy(F.desc("common_visitors"), "related_url")
-    return (counted.unionByName(listed).groupBy("url", "related_url").agg(F.max("common_visitors").alias("common_visitors"))
-            .where(F.col("common_visitors") >= min_visitors)
-            .withColumn("position", F.row_number().over(order)).where(F.col("position") <= k))
+    first = seen_by_all.withColumn("place", F.row_number().over(first_urls)).where(F.col("place") <= k + 1)
+    found = found.unionByName(just.join(first, "these").select("item", "related")).where("item != related").select(
+        F.least("item", "related").alias("low"), F.greatest("item", "related").alias("high"), F.lit(0).cast("long").alias("common"))
+
+    low, high = (seen_by.select(F.col("item").alias(side), F.struct("many", "least").alias(f"of_{side}")) for side in ("low", "high"))
+    return (pairs.unionByName(found).groupBy("low", "high").agg(F.max("common").alias("common")).join(low, "low").join(high, "high")
+            .where("common + least(of_low.many, of_high.many) >= least(of_low.least, of_high.least)")
+            .select("low", "high", F.expr("if(of_low.many < of_high.many, low, high)").alias("fewer"),
+                    F.expr("if(of_low.many < of_high.many, high, low)").alias("more")))
 
 
 def page_importance(track: DataFrame, damping: float = 0.85, change: float = 1e-4, rounds: int = 5) -> DataFrame:
