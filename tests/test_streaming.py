@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import time
 
+import pytest
+
 from weblens.streaming import jobs
 from weblens.streaming.publish import batch_writer, read_batches
 from weblens.streaming.sources import file_stream
@@ -36,6 +38,20 @@ def test_batch_counts_reset_and_survive_restart(spark, scratch):
     assert read_batches(spark, out).select("batch_id").distinct().count() == 3
 
 
+@pytest.mark.parametrize("start", [jobs.start_batch_word_count])
+def test_a_batch_of_one_partition_is_counted_without_a_shuffle(spark, scratch, monkeypatch, capsys, start):
+    per_batch = []
+    monkeypatch.setattr(jobs, "batch_writer", lambda path, transform, files: per_batch.append(transform))
+    monkeypatch.setattr(jobs, "_start", lambda *args: None)
+    start(None, "", "")
+    _land_file(spark, scratch, 0, ["a b a"])
+    batch = spark.read.parquet(scratch)
+    for rows, shuffled in ((batch, False), (batch.unionByName(batch), True)):
+        per_batch[0](rows).explain()
+        assert ("Exchange" in capsys.readouterr().out) == shuffled
+        assert sorted((r.word, r.cnt) for r in per_batch[0](rows).collect()) == [("a", 2 + 2 * shuffled), ("b", 1 + shuffled)]
+
+
 def test_running_totals_accumulate_across_restart(spark, scratch):
     landing, out, ck = (os.path.join(scratch, d) for d in ("landing", "out", "ck"))
     _land_file(spark, landing, 0, ["a b a"])
