@@ -38,7 +38,7 @@ def test_batch_counts_reset_and_survive_restart(spark, scratch):
     assert read_batches(spark, out).select("batch_id").distinct().count() == 3
 
 
-@pytest.mark.parametrize("start", [jobs.start_batch_word_count])
+@pytest.mark.parametrize("start", [jobs.start_batch_word_count, jobs.start_word_preview])
 def test_a_batch_of_one_partition_is_counted_without_a_shuffle(spark, scratch, monkeypatch, capsys, start):
     per_batch = []
     monkeypatch.setattr(jobs, "batch_writer", lambda path, transform, files: per_batch.append(transform))
