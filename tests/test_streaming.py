@@ -8,7 +8,7 @@ import time
 import pytest
 
 from weblens.streaming import jobs
-from weblens.streaming.publish import batch_writer, read_batches
+from weblens.streaming.publish import CHECKPOINT_WRITER, batch_writer, quick_local_checkpoints, read_batches
 from weblens.streaming.sources import file_stream
 
 NOW = {"availableNow": True}
@@ -64,6 +64,22 @@ def test_running_totals_accumulate_across_restart(spark, scratch):
     assert got == [("a", 3), ("b", 1), ("c", 2)]
 
 
+def test_quick_checkpoints_continue_from_those_of_the_default_writer(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, d) for d in ("landing", "out", "ck"))
+    _land_file(spark, landing, 0, ["a b a"])
+    _run(jobs.start_running_word_count, spark, landing, out, ck)
+    _land_file(spark, landing, 1, ["a c"])
+    with quick_local_checkpoints(spark, ck):
+        assert spark.conf.get(CHECKPOINT_WRITER).endswith("FileSystemBasedCheckpointFileManager")
+        _run(jobs.start_running_word_count, spark, landing, out, ck)
+    assert spark.conf.get(CHECKPOINT_WRITER, None) is None
+    _land_file(spark, landing, 2, ["c"])
+    _run(jobs.start_running_word_count, spark, landing, out, ck)
+    got = sorted(tuple(r) for r in jobs.read_running_word_count(spark, out).collect())
+    assert got == [("a", 3), ("b", 1), ("c", 2)]
+    assert read_batches(spark, out).select("batch_id").distinct().count() == 3
+
+
 def test_preview_keeps_smallest_words_per_file(spark, scratch):
     landing, out, ck = (os.path.join(scratch, d) for d in ("landing", "out", "ck"))
     words = [f"w{i:02d}" for i in range(15)]
