@@ -56,3 +56,34 @@ def test_a_stream_goes_on_after_a_stop(spark, scratch):
         start_visits(lines, f"{scratch}/out", f"{scratch}/checkpoint", {"availableNow": True}).awaitTermination()
     assert len(rows(read_visits(spark, f"{scratch}/out"))) == 2
     assert len(rows(read_visits(spark, f"{scratch}/out", close=True))) == 3
+
+
+def test_a_batch_is_read_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    write = visit_writer(scratch)
+    for number, clicks in enumerate(BATCHES):
+        write(spark.createDataFrame(clicks, CLICKS).mapInArrow(counted, CLICKS), number)
+    assert read.value == sum(map(len, BATCHES))
+
+
+def test_odd_and_repeated_clicks(spark, scratch):
+    write = visit_writer(scratch)
+    late = click("20240303", "10", "a", "01 10:00:00", "/late")
+    odd = [("20240303", "10", None), ("20240303", "10", " "), ("20240303", "10", "short\tline"),
+           click("20240303", "10", "a", "no time at all"), click("20240303", "10", "a", "03 10:00:00", " ")]
+    kept = [click("20240303", "10", "", "03 10:00:00", "/1"), click("20240303", "10", "", "03 11:00:00", "/2")]
+    write(spark.createDataFrame(odd + kept * 2 + [late] * 2, CLICKS), 0)
+    write(spark.createDataFrame([], CLICKS), 1)
+    # Unreadable clicks count as arrivals too: this one ends the first visit, but not yet the second one.
+    write(spark.createDataFrame([("20240304", "11", " "), kept[1]], CLICKS), 2)
+    first, second = ("", at(3, 10), at(3, 10), "/1", 1), ("", at(3, 11), at(3, 11), "/2", 1)
+    assert rows(read_visits(spark, scratch)) == [first]
+    assert rows(read_visits(spark, scratch, close=True)) == [first, second]
+    assert [r.url for r in spark.read.parquet(f"{scratch}/open/batch_id=2").collect()] == ["/2"]
+    assert [r.line for r in spark.read.parquet(f"{scratch}/late").collect()] == [late[2]] * 2

stream_visits: read and parse each batch of clicks once

Symptom: Every micro-batch read and parsed its click files several times, and built the visits twice.
Evidence: Late clicks, the newest arrival, finished visits and open views were separate passes over the same files. On 600,000 clicks the run read 6,598,543 rows, landing of the files included, shuffled 412 MB and took 58 and 64 CPU seconds (two runs).
Fix: Parsed clicks wait on disk until the batch is written, the newest arrival is observed on the way, and open views are those after a visitor's last finished visit, so visits are built once.
Effect: at 1 GB of input CPU 996 -> 659 s, shuffle 4.65 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 4.31 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 151 MB; at 6 GB of input CPU 3461 -> 2286 s, shuffle 27.73 -> 24.06 GB, spill 0.00 -> 0.00 GB, read 29.75 -> 26.14 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 1040 -> 739 MB; with hot keys, at 1 GB of input CPU 896 -> 757 s, shuffle 4.65 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 4.31 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 235 -> 151 MB.

@@ -16,7 +16,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -62,22 +63,31 @@ def visit_writer(path: str, gap: timedelta = GAP, lateness: timedelta = LATENESS
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        keyed = batch.withColumn("arrived", arrival_hour()).withColumn("line_key", F.sha2("line", 256)).withColumn("text", F.col("line"))
-        clicks = (parse_track_log(keyed, keep_time=True).where(~is_blank("url"))
-                  .withColumn("time", local_time("track_time")).where("time IS NOT NULL"))
+        arrivals = Observation()
+        arrived = batch.withColumn("arrived", arrival_hour()).observe(arrivals, F.max("arrived").alias("newest"))
+        keyed = arrived.withColumn("line_key", F.sha2("line", 256)).withColumn("text", F.col("line"))
         late = F.coalesce(F.col("arrived") > F.col("time") + F.lit(lateness), F.lit(True))
-        clicks.where(late).select("ds", "hour", F.col("text").alias("line")).write.mode("overwrite").parquet(
-            f"{path}/late/batch_id={batch_id}")
-
-        views = (_open_views(spark, path, batch_id - 1).unionByName(clicks.where(~late).select("guid", "time", "url", "line_key"))
-                 .dropDuplicates(["line_key"]))
-        visits = visits_of(views, gap)
-        newest = keyed.agg(F.max("arrived")).first()[0]
-        over = F.lit(False) if newest is None else F.col("end_time") < F.lit(str(newest - lateness - gap)).cast("timestamp_ntz")
-        visits.where(over).write.mode("overwrite").parquet(f"{path}/visits/batch_id={batch_id}")
-        still = visits.where(~over).select(F.col("guid").alias("visitor"), "start_time", "end_time")
-        inside = (F.col("guid") == F.col("visitor")) & F.col("time").between(F.col("start_time"), F.col("end_time"))
-        views.join(still, inside, "left_semi").write.mode("overwrite").parquet(f"{path}/open/batch_id={batch_id}")
+        clicks = (parse_track_log(keyed, keep_time=True).where(~is_blank("url"))
+                  .withColumn("time", local_time("track_time")).where("time IS NOT NULL").withColumn("late", late)
+                  .select("ds", "hour", F.when(F.col("late"), F.col("text")).alias("line"), "guid", "time", "url", "line_key", "late"))
+        # The batch is read and parsed once for all that is written.  Its clicks wait on disk, as they may not fit into memory.
+        clicks = clicks.persist(StorageLevel.DISK_ONLY)
+        try:
+            clicks.where("late").select("ds", "hour", "line").write.mode("overwrite").parquet(f"{path}/late/batch_id={batch_id}")
+
+            views = (_open_views(spark, path, batch_id - 1)
+                     .unionByName(clicks.where("NOT late").select("guid", "time", "url", "line_key")).dropDuplicates(["line_key"]))
+            newest = arrivals.get["newest"]
+            over = F.lit(False) if newest is None else F.col("end_time") < F.lit(str(newest - lateness - gap)).cast("timestamp_ntz")
+            visits_of(views, gap).where(over).write.mode("overwrite").parquet(f"{path}/visits/batch_id={batch_id}")
+
+            # The visits of a visitor follow each other, so the views after those that are over belong to open ones.
+            ended = spark.read.schema(_VISITS).parquet(f"{path}/visits/batch_id={batch_id}").select(
+                F.col("guid").alias("visitor"), F.col("end_time").alias("ended"))
+            inside = (F.col("guid") == F.col("visitor")) & (F.col("time") <= F.col("ended"))
+            views.join(ended, inside, "left_anti").write.mode("overwrite").parquet(f"{path}/open/batch_id={batch_id}")
+        finally:
+            clicks.unpersist()
 
         spark.range(1).write.mode("overwrite").parquet(f"{path}/complete/batch_id={batch_id}")
 
